@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import marts
+from shelfwise.plans import diagnostics, kpis, marts, staging
 from shelfwise.plans.context import Star
 from shelfwise.plans.writing import write_table
 from shelfwise.session import work_dir
@@ -24,10 +24,10 @@ def star(spark: SparkSession, folder: str) -> Star:
 
 # -- builders shared by several jobs (no writing) ---------------------------
 
-def build_bridge(s: Star) -> DataFrame:
+def build_bridge(s: Star, extra_product_columns: tuple[str, ...] = ()) -> DataFrame:
     measures = marts.bridge_measures(s["fact_sales"], s["fact_returns"], s["fact_inventory_snapshot"],
                                      s["fact_purchase_orders"], s.calendar)
-    return marts.bridge_mart(measures, s["dim_product"], s.store_attributes)
+    return marts.bridge_mart(measures, s["dim_product"], s.store_attributes, extra_product_columns)
 
 
 def build_scorecard(s: Star, po_count: str = "orders") -> DataFrame:
@@ -128,3 +128,198 @@ def supplier_po_yearly(spark: SparkSession, folder: str) -> DataFrame:
 def supplier_invoice_yearly(spark: SparkSession, folder: str) -> DataFrame:
     s = star(spark, folder)
     return marts.supplier_invoice_yearly(s["fact_supplier_invoices"], s.calendar)
+
+
+# -- staging views ------------------------------------------------------------
+
+def po_lines_typed(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return staging.po_lines_typed(s["fact_purchase_orders"], s.calendar)
+
+
+def invoice_payment_status(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return staging.invoice_payment_status(s["fact_supplier_invoices"], s.calendar)
+
+
+def calendar_months(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.calendar_months(star(spark, folder)["dim_date"])
+
+
+def stock_balance_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stock_balance_rows(build_inventory(star(spark, folder)))
+
+
+def bridge_gap_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.bridge_gap_rows(build_bridge(star(spark, folder)))
+
+
+def supplier_reliability_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.supplier_reliability_bands(star(spark, folder)["dim_supplier"])
+
+
+# -- diagnostics ----------------------------------------------------------------
+
+def demand_supply_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.demand_supply_by_category(build_bridge(star(spark, folder)))
+
+
+def demand_supply_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.demand_supply_by_store_type(build_bridge(star(spark, folder)))
+
+
+def demand_supply_abcxyz(spark: SparkSession, folder: str) -> DataFrame:
+    bridge = build_bridge(star(spark, folder), ("ABC_Class", "XYZ_Class"))
+    return diagnostics.demand_supply_abcxyz(bridge)
+
+
+def demand_supply_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.demand_supply_heatmap(build_bridge(star(spark, folder)))
+
+
+def supplier_overall_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.supplier_overall_summary(build_scorecard(star(spark, folder)))
+
+
+def supplier_overall_extra_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.supplier_overall_extra_kpi(build_scorecard(star(spark, folder)))
+
+
+def supplier_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.supplier_by_region(build_scorecard(star(spark, folder)))
+
+
+def supplier_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.supplier_by_category(build_scorecard(star(spark, folder)))
+
+
+def supplier_by_reliability_band(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.supplier_by_reliability_band(build_scorecard(star(spark, folder)))
+
+
+def describe_po_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return diagnostics.describe_po_lead_times(s["fact_purchase_orders"], s.calendar)
+
+
+def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return diagnostics.approx_lead_time_quantiles(s["fact_purchase_orders"], s.calendar)
+
+
+def approx_assortment_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return diagnostics.assortment_breadth(s["fact_sales"], s.calendar)
+
+
+# -- KPIs -----------------------------------------------------------------------
+
+def positions(s: Star) -> DataFrame:
+    return kpis.inventory_positions(build_inventory(s))
+
+
+def zero_stock_share(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.zero_stock_share(positions(star(spark, folder)))
+
+
+def zero_stock_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return kpis.zero_stock_by_category(positions(s), s["dim_product"])
+
+
+def low_coverage_share(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.low_coverage_share(positions(star(spark, folder)))
+
+
+def overstock_share(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.overstock_share(positions(star(spark, folder)))
+
+
+def coverage_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.coverage_bands(positions(star(spark, folder)))
+
+
+def inventory_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.inventory_trend(positions(star(spark, folder)))
+
+
+def build_capital(s: Star, pos: DataFrame, year: int = kpis.REVIEW_YEAR) -> DataFrame:
+    cost = kpis.unit_cost_by_product(s["fact_sales"], s.calendar, year)
+    return kpis.capital_trapped(pos, cost, s["dim_product"], year)
+
+
+def capital_trapped(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return build_capital(s, positions(s))
+
+
+def counted_lines(s: Star) -> DataFrame:
+    return kpis.counted_po_lines(s["fact_purchase_orders"], s.calendar)
+
+
+def po_fill_underfill(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.po_fill_underfill(counted_lines(star(spark, folder)))
+
+
+def po_fill_underfill_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return kpis.po_fill_underfill_by_subcategory(counted_lines(s), s["dim_product"])
+
+
+def supplier_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.supplier_concentration(counted_lines(star(spark, folder)))
+
+
+def build_risk(s: Star) -> DataFrame:
+    return kpis.supplier_risk_score(build_scorecard(s, po_count="rows"))
+
+
+def supplier_risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    return build_risk(star(spark, folder))
+
+
+def high_risk_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.high_risk_suppliers(build_risk(star(spark, folder)))
+
+
+def reliability_delay_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.reliability_delay_matrix(build_scorecard(star(spark, folder)))
+
+
+def supplier_rate_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.supplier_rate_distribution(build_scorecard(star(spark, folder)))
+
+
+def classified(s: Star) -> DataFrame:
+    resolved, _ = marts.resolve_logistics_roles(s["fact_logistics_events"])
+    return marts.classified_events(resolved, s.calendar, s.roles)
+
+
+def transit_time(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.transit_time(classified(star(spark, folder)))
+
+
+def sla_breach_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.sla_breach(classified(star(spark, folder)))
+
+
+def destination_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return kpis.destination_exposure(classified(s), s.store_attributes)
+
+
+def dc_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return kpis.dc_throughput(classified(s), s.roles)
+
+
+def late_reported_events(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return kpis.late_reported_events(s["fact_logistics_events"], s.calendar)
+
+
+def executive_overview(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    pos = positions(s)
+    fill = kpis.po_fill_underfill(counted_lines(s))
+    return kpis.executive_overview(build_capital(s, pos), pos, fill, classified(s))

@@ -113,18 +113,23 @@ def bridge_measures(fact_sales: DataFrame, fact_returns: DataFrame, fact_invento
     return stacked.groupBy(*GRAIN).agg(*aggs).where("__has_sales").drop("__has_sales")
 
 
-def bridge_mart(measures: DataFrame, dim_product: DataFrame, store_attributes: DataFrame) -> DataFrame:
+def bridge_mart(measures: DataFrame, dim_product: DataFrame, store_attributes: DataFrame,
+                extra_product_columns: tuple[str, ...] = ()) -> DataFrame:
     """Enrich the aligned measures with product and store attributes.
 
     Unmatched (or null) product and store keys keep their rows with null
     attributes.  A duplicated dimension key would repeat mart rows; the
-    grain check reports that instead of hiding it.
+    grain check reports that instead of hiding it.  ``extra_product_columns``
+    (for instance the ABC/XYZ classes) ride along in the same join; ones the
+    product table lacks come out null.
     """
-    prod = dim_product.select(F.col("Product_ID").alias("__pid"), *PRODUCT_ATTRIBUTES)
+    extras = [F.col(c) if c in dim_product.columns else F.lit(None).cast("string").alias(c)
+              for c in extra_product_columns]
+    prod = dim_product.select(F.col("Product_ID").alias("__pid"), *PRODUCT_ATTRIBUTES, *extras)
     store = store_attributes.select(F.col("Store_ID").alias("__sid"), *STORE_ATTRIBUTES)
     out = (measures.join(prod, F.col("Product_ID") == F.col("__pid"), "left")
            .join(store, F.col("Store_ID") == F.col("__sid"), "left"))
-    return out.select(*BRIDGE_COLUMNS)
+    return out.select(*BRIDGE_COLUMNS, *extra_product_columns)
 
 
 # --------------------------------------------------------------------------
@@ -149,12 +154,14 @@ def supplier_po_yearly(fact_pos: DataFrame, calendar: DataFrame, po_count: str =
     """PO execution per supplier and order year.
 
     ``PO_Lines_Count`` counts distinct orders by default (so the late share,
-    late lines over orders, can exceed 1); ``po_count="lines"`` counts lines.
+    late lines over orders, can exceed 1); ``po_count="lines"`` counts
+    non-null line ids and ``po_count="rows"`` every line row.
     Spark plans the single distinct count as two aggregation steps, both
     with map-side combining, so a dominant supplier does not skew a task.
     """
     p = po_lines_with_year(fact_pos, calendar)
-    lines = (F.countDistinct("PO_ID") if po_count == "orders" else F.count("PO_Line_ID")).cast("long")
+    lines = {"orders": F.countDistinct("PO_ID"), "lines": F.count("PO_Line_ID"),
+             "rows": F.count(F.lit(1))}[po_count].cast("long")
     agg = p.groupBy("Supplier_ID", "Year").agg(
         lines.alias("PO_Lines_Count"),
         sum0(nan_to_null("Order_Qty")).cast("double").alias("PO_Units_Ordered_Year"),

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import diagnostics, kpis, marts, staging
+from shelfwise.plans import diagnostics, kpis, marts, quality, staging
 from shelfwise.plans.context import Star
+from shelfwise.operators.report import verdict
 from shelfwise.plans.writing import write_table
 from shelfwise.session import work_dir
 from shelfwise.sources.contracts import check_job_inputs
@@ -323,3 +324,118 @@ def executive_overview(spark: SparkSession, folder: str) -> DataFrame:
     pos = positions(s)
     fill = kpis.po_fill_underfill(counted_lines(s))
     return kpis.executive_overview(build_capital(s, pos), pos, fill, classified(s))
+
+
+# -- quality checks ---------------------------------------------------------------
+
+def build_rebuild(s: Star) -> DataFrame:
+    return quality.bridge_rebuild(s["fact_sales"], s["fact_returns"], s["fact_inventory_snapshot"],
+                                  s["fact_purchase_orders"], s.calendar)
+
+
+def grain_subjects(s: Star, bridge: DataFrame, inventory: DataFrame, rebuild: DataFrame) -> dict:
+    subjects = {"inventory_mart": (inventory, ("Date_ID", "Product_ID", "Store_ID")),
+                "bridge_mart": (bridge, marts.GRAIN),
+                "bridge_rebuild": (rebuild, marts.GRAIN)}
+    for target, (dim, key) in quality.DIMENSION_KEYS.items():
+        subjects[dim] = (s[dim], (key,))
+    return subjects
+
+
+def quality_report(s: Star, bridge: DataFrame, scorecard: DataFrame, lanes: DataFrame,
+                   inventory: DataFrame) -> DataFrame:
+    """Every check over the given marts and the raw tables, as one report."""
+    rebuild = build_rebuild(s)
+    po_audit, inv_audit = quality.scorecard_audit(s["fact_purchase_orders"], s["fact_supplier_invoices"],
+                                                  s.calendar)
+    reports = [
+        quality.check_foreign_keys(s.tables),
+        quality.check_po_linkage(s["fact_supplier_invoices"], s["fact_purchase_orders"]),
+        quality.check_grain(grain_subjects(s, bridge, inventory, rebuild)),
+        quality.check_row_count(s["fact_inventory_snapshot"], inventory),
+        quality.check_stock_balance(inventory),
+        quality.check_key_coverage(bridge, rebuild),
+        quality.reconcile_bridge(bridge, rebuild),
+        quality.reconcile_scorecard(scorecard, po_audit, inv_audit),
+        quality.reconcile_dc_flows(lanes, quality.lanes_audit(classified(s))),
+    ]
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def run_quality_suite(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
+    """Build and write the four marts, check them, write the report and
+    return it with the verdict (pass only without FAIL rows)."""
+    s = star(spark, folder)
+    bridge = bridge_mart(spark, folder)
+    scorecard = supplier_scorecard(spark, folder)
+    lanes = dc_flows_mart(spark, folder)
+    inventory = inventory_mart(spark, folder)
+    report = write_table(quality_report(s, bridge, scorecard, lanes, inventory),
+                         work_dir(spark, "quality", "report"))
+    return report, verdict(report)
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    report, _ = run_quality_suite(spark, folder)
+    return report
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(star(spark, folder).tables)
+
+
+def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_keys(star(spark, folder).tables)
+
+
+def check_po_linkage(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.check_po_linkage(s["fact_supplier_invoices"], s["fact_purchase_orders"])
+
+
+def invoice_lines_without_po(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.invoice_lines_without_po(s["fact_supplier_invoices"], s["fact_purchase_orders"])
+
+
+def check_grain(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.check_grain(grain_subjects(s, build_bridge(s), build_inventory(s), build_rebuild(s)))
+
+
+def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.check_row_count(s["fact_inventory_snapshot"], build_inventory(s))
+
+
+def check_stock_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_stock_balance(build_inventory(star(spark, folder)))
+
+
+def check_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.check_key_coverage(build_bridge(s), build_rebuild(s))
+
+
+def reconcile_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.reconcile_bridge(build_bridge(s), build_rebuild(s))
+
+
+def reconcile_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    po_audit, inv_audit = quality.scorecard_audit(s["fact_purchase_orders"], s["fact_supplier_invoices"],
+                                                  s.calendar)
+    return quality.reconcile_scorecard(build_scorecard(s), po_audit, inv_audit)
+
+
+def reconcile_dc_flows(spark: SparkSession, folder: str) -> DataFrame:
+    s = star(spark, folder)
+    return quality.reconcile_dc_flows(build_lanes(s), quality.lanes_audit(classified(s)))
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows_report(star(spark, folder).tables)

@@ -9,13 +9,15 @@ as read back from the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.plans import diagnostics, kpis, marts, quality, staging
 from shelfwise.plans.context import Star
 from shelfwise.operators.report import verdict
 from shelfwise.plans.writing import write_table
 from shelfwise.session import work_dir
-from shelfwise.sources.contracts import check_job_inputs
+from shelfwise.sources.contracts import check_job_inputs, required_columns_report
+from shelfwise.sources.delimited import read_delimited_typed, write_delimited
 from shelfwise.sources.tables import load_tables
 
 
@@ -174,6 +176,15 @@ def demand_supply_abcxyz(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.demand_supply_abcxyz(bridge)
 
 
+def with_product_classes(bridge: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Bridge rows with the products' ABC/XYZ classes looked up (null when
+    the product or the class is missing)."""
+    cols = [F.col(c) if c in dim_product.columns else F.lit(None).cast("string").alias(c)
+            for c in ("ABC_Class", "XYZ_Class")]
+    prod = dim_product.select(F.col("Product_ID").alias("__pid"), *cols)
+    return bridge.join(prod, F.col("Product_ID") == F.col("__pid"), "left").drop("__pid")
+
+
 def demand_supply_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.demand_supply_heatmap(build_bridge(star(spark, folder)))
 
@@ -439,3 +450,66 @@ def reconcile_dc_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_rows_report(star(spark, folder).tables)
+
+
+# -- inputs, exports and the end-to-end run ---------------------------------------
+
+def require_columns_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing required columns per mart job and input table."""
+    return required_columns_report(spark, star(spark, folder).tables)
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the bridge mart as headed delimited text (replacing an earlier
+    export) and read it back with the mart's types."""
+    bridge = build_bridge(star(spark, folder))
+    path = work_dir(spark, "exports", "bridge_mart_csv")
+    write_delimited(bridge, path)
+    return read_delimited_typed(spark, path, bridge.schema)
+
+
+RUN_OUTPUT_SCHEMA = "Output string, Rows bigint, Passed boolean"
+
+
+def marts_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the four marts, then the diagnostics, then the quality suite.
+
+    Every output overwrites its previous version, and each later job reads
+    the written files of the marts it depends on, so a rerun -- complete or
+    after a stop part-way -- ends with the same outputs.  Returns one row
+    per written output with its row count and the suite's verdict.
+    """
+    s = star(spark, folder)
+    out = lambda name: work_dir(spark, "run", name)
+    written: list[tuple[str, DataFrame]] = []
+
+    def keep(name: str, df: DataFrame, partition_by=()) -> DataFrame:
+        result = write_table(df, out(name), partition_by)
+        written.append((name, result))
+        return result
+
+    check_job_inputs("bridge_mart", s.tables)
+    bridge = keep("bridge_mart", build_bridge(s), ["YearMonth"])
+    check_job_inputs("supplier_scorecard", s.tables)
+    scorecard = keep("supplier_scorecard", build_scorecard(s))
+    check_job_inputs("dc_flows_mart", s.tables)
+    lanes = keep("dc_flows_mart", build_lanes(s), ["YearMonth"])
+    keep("dc_flows_summary", marts.dc_flows_summary(lanes))
+    keep("dc_to_store_flows", marts.dc_to_store_flows(lanes))
+    check_job_inputs("inventory_mart", s.tables)
+    inventory = keep("inventory_mart", build_inventory(s), ["YearMonth"])
+
+    keep("demand_supply_by_category", diagnostics.demand_supply_by_category(bridge))
+    keep("demand_supply_by_store_type", diagnostics.demand_supply_by_store_type(bridge))
+    keep("demand_supply_abcxyz", diagnostics.demand_supply_abcxyz(with_product_classes(bridge, s["dim_product"])))
+    keep("demand_supply_heatmap", diagnostics.demand_supply_heatmap(bridge))
+    keep("supplier_overall_summary", diagnostics.supplier_overall_summary(scorecard))
+    keep("supplier_overall_extra_kpi", diagnostics.supplier_overall_extra_kpi(scorecard))
+    keep("supplier_by_region", diagnostics.supplier_by_region(scorecard))
+    keep("supplier_by_category", diagnostics.supplier_by_category(scorecard))
+    keep("supplier_by_reliability_band", diagnostics.supplier_by_reliability_band(scorecard))
+
+    report = keep("quality_suite", quality_report(s, bridge, scorecard, lanes, inventory))
+    passed = verdict(report)
+    rows = [(name, df.count(), passed) for name, df in written]
+    return spark.createDataFrame(rows, RUN_OUTPUT_SCHEMA)

@@ -85,3 +85,14 @@ def resolve_column(columns: Sequence[str], candidates: Sequence[str]) -> str | N
             if actual.lower() == cand.lower():
                 return actual
     return None
+
+
+def required_columns_report(spark, tables, jobs: Sequence[str] | None = None):
+    """One row per (job, input table): the required columns the table lacks
+    (exact case, sorted) and PASS/FAIL.  Only schemas are inspected."""
+    rows = []
+    for job in jobs or JOB_REQUIREMENTS:
+        for table, required in JOB_REQUIREMENTS[job].items():
+            missing = missing_columns(tables[table], required)
+            rows.append((job, table, missing, "FAIL" if missing else "PASS"))
+    return spark.createDataFrame(rows, "Job string, Table string, Missing_Columns array<string>, Status string")

@@ -6,7 +6,7 @@ WITH cal AS (
 ),
 sales AS (
   SELECT f.Product_ID, f.Store_ID, c.YearMonth,
-         coalesce(sum(CASE WHEN isnan(f.Units_Sold) THEN NULL ELSE f.Units_Sold END), 0)::DOUBLE AS Units_Sold_Month,
+         coalesce(sum(CASE WHEN lower(CAST(f.Units_Sold AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Units_Sold END), 0)::DOUBLE AS Units_Sold_Month,
          coalesce(sum(f.Net_Sales), 0)::DECIMAL(28,2) AS Net_Sales_Month,
          coalesce(sum(f.Gross_Profit), 0)::DECIMAL(28,2) AS Gross_Profit_Month
   FROM fact_sales f LEFT JOIN cal c ON f.Date_ID = c.Date_ID
@@ -14,23 +14,23 @@ sales AS (
 ),
 rets AS (
   SELECT f.Product_ID, f.Store_ID, c.YearMonth,
-         coalesce(sum(CASE WHEN isnan(f.Return_Qty) THEN NULL ELSE f.Return_Qty END), 0)::DOUBLE AS Return_Qty_Month
+         coalesce(sum(CASE WHEN lower(CAST(f.Return_Qty AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Return_Qty END), 0)::DOUBLE AS Return_Qty_Month
   FROM fact_returns f LEFT JOIN cal c ON f.Date_ID_Return = c.Date_ID
   GROUP BY ALL
 ),
 inv AS (
   SELECT f.Product_ID, f.Store_ID, c.YearMonth,
-         coalesce(sum(CASE WHEN isnan(f.Units_Replenished) THEN NULL ELSE f.Units_Replenished END), 0)::DOUBLE AS Units_Replenished_Month,
-         coalesce(sum(CASE WHEN isnan(f.Units_Shrinkage) THEN NULL ELSE f.Units_Shrinkage END), 0)::DOUBLE AS Units_Shrinkage_Month,
-         max(CASE WHEN isnan(f.Stock_End) THEN NULL ELSE f.Stock_End END)::DOUBLE AS Stock_End_Month
+         coalesce(sum(CASE WHEN lower(CAST(f.Units_Replenished AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Units_Replenished END), 0)::DOUBLE AS Units_Replenished_Month,
+         coalesce(sum(CASE WHEN lower(CAST(f.Units_Shrinkage AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Units_Shrinkage END), 0)::DOUBLE AS Units_Shrinkage_Month,
+         max(CASE WHEN lower(CAST(f.Stock_End AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Stock_End END)::DOUBLE AS Stock_End_Month
   FROM fact_inventory_snapshot f LEFT JOIN cal c ON f.Date_ID = c.Date_ID
   GROUP BY ALL
 ),
 pos AS (
   SELECT f.Product_ID, f.Store_ID, c.YearMonth,
-         coalesce(sum(CASE WHEN isnan(f.Order_Qty) THEN NULL ELSE f.Order_Qty END), 0)::DOUBLE AS PO_Qty_Ordered_Month,
-         coalesce(sum(CASE WHEN isnan(f.Received_Qty) THEN NULL ELSE f.Received_Qty END), 0)::DOUBLE AS PO_Qty_Received_Month,
-         avg(CASE WHEN isnan(f.Lead_Time_Days_Actual) THEN NULL ELSE f.Lead_Time_Days_Actual END)::DOUBLE AS PO_LT_Actual_Avg
+         coalesce(sum(CASE WHEN lower(CAST(f.Order_Qty AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Order_Qty END), 0)::DOUBLE AS PO_Qty_Ordered_Month,
+         coalesce(sum(CASE WHEN lower(CAST(f.Received_Qty AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Received_Qty END), 0)::DOUBLE AS PO_Qty_Received_Month,
+         avg(CASE WHEN lower(CAST(f.Lead_Time_Days_Actual AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Lead_Time_Days_Actual END)::DOUBLE AS PO_LT_Actual_Avg
   FROM fact_purchase_orders f LEFT JOIN cal c ON f.Date_ID_ActualArrival = c.Date_ID
   GROUP BY ALL
 )

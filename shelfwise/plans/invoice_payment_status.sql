@@ -1,7 +1,7 @@
 -- Per invoice line: delay from calendar dates, unpaid/late status, agreement of stored values.
 WITH l AS (
   SELECT f.*, (cp.Date - cd.Date) AS Delay, cp.Date AS Paid,
-         CASE WHEN isnan(f.Payment_Delay_Days) THEN NULL ELSE f.Payment_Delay_Days END AS Stored,
+         CASE WHEN lower(CAST(f.Payment_Delay_Days AS VARCHAR)) LIKE '%nan' THEN NULL ELSE f.Payment_Delay_Days END AS Stored,
          lower(regexp_replace(f.Is_Invoice_Late, '^\s+|\s+$', '', 'g')) AS tok
   FROM fact_supplier_invoices f
   LEFT JOIN dim_date cd ON f.Date_ID_Due = cd.Date_ID

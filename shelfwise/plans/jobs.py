@@ -513,3 +513,15 @@ def marts_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     passed = verdict(report)
     rows = [(name, df.count(), passed) for name, df in written]
     return spark.createDataFrame(rows, RUN_OUTPUT_SCHEMA)
+
+
+def inventory_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Product x store x month positions with stock, sold, coverage and the
+    zero-stock, low-coverage and overstock flags behind the inventory KPIs."""
+    return positions(star(spark, folder))
+
+
+def counted_po_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """PO lines with both quantities known, with order year and underfill,
+    behind the fill-rate KPIs."""
+    return counted_lines(star(spark, folder))

@@ -3,8 +3,8 @@ WITH cal AS (
   SELECT Date_ID, Year, CAST(Year AS VARCHAR) || lpad(CAST(MonthNumber AS VARCHAR), 2, '0') AS YearMonth FROM dim_date
 ),
 st AS (
-  SELECT Store_ID, CASE WHEN isnan(Is_Store) THEN NULL ELSE Is_Store END AS Is_Store,
-         CASE WHEN isnan(Is_DC) THEN NULL ELSE Is_DC END AS Is_DC
+  SELECT Store_ID, CASE WHEN lower(CAST(Is_Store AS VARCHAR)) LIKE '%nan' THEN NULL ELSE Is_Store END AS Is_Store,
+         CASE WHEN lower(CAST(Is_DC AS VARCHAR)) LIKE '%nan' THEN NULL ELSE Is_DC END AS Is_DC
   FROM dim_store
 ),
 ev AS (

@@ -7,9 +7,9 @@ WITH p AS (
   FROM fact_purchase_orders f LEFT JOIN dim_date c ON f.Date_ID_PO = c.Date_ID
 )
 SELECT PO_ID, PO_Line_ID, Supplier_ID, Product_ID, Store_ID, Yr::INTEGER AS Year,
-       CASE WHEN isnan(Order_Qty) THEN NULL ELSE Order_Qty END AS Order_Qty,
-       CASE WHEN isnan(Received_Qty) THEN NULL ELSE Received_Qty END AS Received_Qty,
-       CASE WHEN isnan(Lead_Time_Days_Planned) THEN NULL ELSE Lead_Time_Days_Planned END AS Lead_Time_Days_Planned,
-       CASE WHEN isnan(Lead_Time_Days_Actual) THEN NULL ELSE Lead_Time_Days_Actual END AS Lead_Time_Days_Actual,
+       CASE WHEN lower(CAST(Order_Qty AS VARCHAR)) LIKE '%nan' THEN NULL ELSE Order_Qty END AS Order_Qty,
+       CASE WHEN lower(CAST(Received_Qty AS VARCHAR)) LIKE '%nan' THEN NULL ELSE Received_Qty END AS Received_Qty,
+       CASE WHEN lower(CAST(Lead_Time_Days_Planned AS VARCHAR)) LIKE '%nan' THEN NULL ELSE Lead_Time_Days_Planned END AS Lead_Time_Days_Planned,
+       CASE WHEN lower(CAST(Lead_Time_Days_Actual AS VARCHAR)) LIKE '%nan' THEN NULL ELSE Lead_Time_Days_Actual END AS Lead_Time_Days_Actual,
        LF::INTEGER AS Late_Flag, LPF::INTEGER AS Late_PO_Flag, (LF = LPF) AS Flags_Agree
 FROM p

@@ -6,7 +6,7 @@ SELECT coalesce(p.Supplier_ID, i.Supplier_ID) AS Supplier_ID,
        p.PO_LT_Actual_Avg, p.PO_Late_Count, p.PO_FillRate_Year, p.PO_Pct_Late,
        i.Invoices_Count, i.Invoiced_Amount_Year, i.Payment_Delay_Days_Avg, i.Invoices_Late_Count, i.Invoices_Pct_Late,
        d.Supplier_Name, d.Supplier_Category, d.Region, d.Country,
-       CASE WHEN isnan(d.Reliability_Score) THEN NULL ELSE d.Reliability_Score END AS Reliability_Score,
+       CASE WHEN lower(CAST(d.Reliability_Score AS VARCHAR)) LIKE '%nan' THEN NULL ELSE d.Reliability_Score END AS Reliability_Score,
        d.Contract_Type
 FROM supplier_po_yearly p
 FULL OUTER JOIN supplier_invoice_yearly i

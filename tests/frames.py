@@ -19,7 +19,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):
-        return None
+        return "NaN"
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, (list, tuple)):

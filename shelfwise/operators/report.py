@@ -49,14 +49,22 @@ def smallest_examples(offenders: DataFrame, sort_cols: Sequence[str], text: Colu
 
 
 def build_report(stage: str, check: str, counts: DataFrame, examples: DataFrame | None = None,
-                 status: Callable[[Column, Column], Column] = fail_if_any) -> DataFrame:
+                 status: Callable[[Column, Column], Column] = fail_if_any,
+                 subjects: Sequence[str] | None = None) -> DataFrame:
     """Assemble report rows from per-subject counts and optional examples.
 
     ``counts`` has ``subject``, ``n_total``, ``n_bad`` and optionally
     ``n_null_mismatch``; ``examples`` has ``subject`` and ``examples``.
+    When ``subjects`` is given, every one of them gets a row, with zero
+    counts if nothing was counted for it (for instance an empty table).
     """
     if "n_null_mismatch" not in counts.columns:
         counts = counts.withColumn("n_null_mismatch", F.lit(0))
+    if subjects is not None:
+        spark = counts.sparkSession
+        listed = spark.createDataFrame([(s,) for s in subjects], "subject string")
+        counts = listed.join(counts, "subject", "left").select(
+            "subject", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_total", "n_bad", "n_null_mismatch")])
     if examples is not None:
         counts = counts.join(examples, "subject", "left")
     else:

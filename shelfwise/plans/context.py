@@ -6,9 +6,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from shelfwise.operators.lookups import bounded_broadcast, month_calendar, store_roles
+from pyspark.sql import functions as F
+
+from shelfwise.operators.lookups import BROADCAST_ROW_LIMIT, month_calendar, store_roles
 from shelfwise.sources.tables import Tables
 
+# Outcome of the size check per (folder, lookup), so a process running many
+# jobs over the same tables counts each small dimension once.
+_SMALL_ENOUGH: dict[tuple[str, str], bool] = {}
+
 
 class Star:
     """A folder of star-schema tables plus lookups prepared once per run.
@@ -28,17 +34,28 @@ class Star:
     def spark(self):
         return self.tables.spark
 
+    def _bounded(self, name: str, df: DataFrame, source: str) -> DataFrame:
+        """Broadcast-hint ``df`` when its source table is within the row bound."""
+        key = (self.tables.folder, source)
+        small = _SMALL_ENOUGH.get(key) if not self.tables.is_overridden(source) else None
+        if small is None:
+            small = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+            if not self.tables.is_overridden(source):
+                _SMALL_ENOUGH[key] = small
+        return F.broadcast(df) if small else df
+
     @cached_property
     def calendar(self) -> DataFrame:
-        return bounded_broadcast(month_calendar(self.tables["dim_date"]))
+        return self._bounded("calendar", month_calendar(self.tables["dim_date"]), "dim_date")
 
     @cached_property
     def roles(self) -> DataFrame:
-        return bounded_broadcast(store_roles(self.tables["dim_store"]))
+        return self._bounded("roles", store_roles(self.tables["dim_store"]), "dim_store")
 
     @cached_property
     def store_attributes(self) -> DataFrame:
-        return bounded_broadcast(self.tables["dim_store"].select("Store_ID", "Store_Type", "Country", "Region"))
+        attrs = self.tables["dim_store"].select("Store_ID", "Store_Type", "Country", "Region")
+        return self._bounded("store_attributes", attrs, "dim_store")
 
     def with_tables(self, **replacements: DataFrame) -> "Star":
         return Star(self.tables.with_tables(**replacements))

@@ -111,7 +111,9 @@ def check_foreign_keys(tables) -> DataFrame:
     counts = usage.groupBy("subject").agg(F.count(F.lit(1)).alias("n_total"),
                                           F.count_if("Orphan").alias("n_bad"))
     examples = smallest_examples(usage.where("Orphan"), ["key_value"], F.col("key_value").cast("string"))
-    report = build_report("keys", "foreign_key", counts, examples)
+    subjects = [f"{fact}.{c}" for fact, rules in FOREIGN_KEY_RULES.items() for c, _ in rules
+                if f"{fact}.{c}" not in skipped]
+    report = build_report("keys", "foreign_key", counts, examples, subjects=subjects)
     if skipped:
         report = report.unionByName(fixed_report(tables.spark, [
             ("keys", "foreign_key", s, None, None, None, 0, SKIP, []) for s in skipped]))
@@ -134,7 +136,8 @@ def check_po_linkage(fact_invoices: DataFrame, fact_pos: DataFrame) -> DataFrame
     counts = pairs.groupBy("subject").agg(F.count(F.lit(1)).alias("n_total"), F.count_if("Missing").alias("n_bad"))
     examples = smallest_examples(pairs.where("Missing"), ["PO_ID", "PO_Line_ID"],
                                  key_text("PO_ID", "PO_Line_ID", sep="-"))
-    return build_report("keys", "po_linkage", counts, examples)
+    return build_report("keys", "po_linkage", counts, examples,
+                        subjects=["fact_supplier_invoices.(PO_ID, PO_Line_ID)"])
 
 
 def invoice_lines_without_po(fact_invoices: DataFrame, fact_pos: DataFrame) -> DataFrame:
@@ -269,17 +272,18 @@ def _metric_flags(matched: DataFrame, keys: Sequence[str], measures: Sequence[st
     return matched.select(*keys, F.inline(F.array(*items)))
 
 
-def _metric_report(stage: str, flags: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _metric_report(stage: str, flags: DataFrame, keys: Sequence[str], subjects: Sequence[str]) -> DataFrame:
     counts = flags.groupBy("subject").agg(F.count(F.lit(1)).alias("n_total"), F.count_if("Bad").alias("n_bad"),
                                           F.count_if("One_Null").alias("n_null_mismatch"))
     examples = smallest_examples(flags.where("Bad"), list(keys), key_text(*keys))
-    return build_report(stage, "metric_diff", counts, examples)
+    return build_report(stage, "metric_diff", counts, examples, subjects=subjects)
 
 
 def reconcile_bridge(bridge: DataFrame, rebuild: DataFrame, tol: float = TOLERANCE) -> DataFrame:
     present = [m for m in BRIDGE_COMPARED if m in bridge.columns and m in rebuild.columns]
     matched = _match_sides(bridge, rebuild, GRAIN, present)
-    return _metric_report("bridge", _metric_flags(matched, GRAIN, present, "bridge:", tol), GRAIN)
+    return _metric_report("bridge", _metric_flags(matched, GRAIN, present, "bridge:", tol), GRAIN,
+                          [f"bridge:{m}" for m in present])
 
 
 def check_key_coverage(bridge: DataFrame, rebuild: DataFrame) -> DataFrame:
@@ -339,7 +343,8 @@ def reconcile_scorecard(scorecard: DataFrame, po_audit: DataFrame, invoice_audit
     inv_m = [m for m in SCORECARD_COMPARED if m in invoice_audit.columns]
     rows = scorecard.select(*keys, *[F.col(m).alias(f"m_{m}") for m in po_m + inv_m])
     rows = _lookup(_lookup(rows, po_audit, keys, po_m), invoice_audit, keys, inv_m)
-    return _metric_report("scorecard", _metric_flags(rows, keys, po_m + inv_m, "supplier:", tol), keys)
+    return _metric_report("scorecard", _metric_flags(rows, keys, po_m + inv_m, "supplier:", tol), keys,
+                          [f"supplier:{m}" for m in po_m + inv_m])
 
 
 # --------------------------------------------------------------------------
@@ -361,7 +366,8 @@ def reconcile_dc_flows(lanes: DataFrame, audit: DataFrame, tol: float = TOLERANC
     measures = [m for m in DC_COMPARED if m in lanes.columns and m in audit.columns]
     rows = lanes.select(*keys, *[F.col(m).alias(f"m_{m}") for m in measures])
     rows = _lookup(rows, audit, keys, measures)
-    return _metric_report("dc_flows", _metric_flags(rows, keys, measures, "dc:", tol), keys)
+    return _metric_report("dc_flows", _metric_flags(rows, keys, measures, "dc:", tol), keys,
+                          [f"dc:{m}" for m in measures])
 
 
 # --------------------------------------------------------------------------

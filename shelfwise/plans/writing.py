@@ -18,7 +18,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     otherwise infer ``YYYYMM`` labels as integers).
     """
     schema = df.schema
-    writer = df.write.mode("overwrite")
+    # A rebalance lets adaptive execution size the output files: small
+    # partitions are merged and oversized ones (a big month) are split, so
+    # neither thousands of tiny files nor one huge task per month appear.
+    balanced = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+    writer = balanced.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

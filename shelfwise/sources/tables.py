@@ -31,8 +31,12 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self._overridden = set(overrides or {})
         self._cache: dict[str, DataFrame] = dict(overrides or {})
 
+    def is_overridden(self, name: str) -> bool:
+        return name in self._overridden
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
@@ -40,7 +44,7 @@ class Tables:
 
     def with_tables(self, **replacements: DataFrame) -> "Tables":
         """A copy where some tables are replaced (for stand-in inputs)."""
-        merged = dict(self._cache)
+        merged = {n: self._cache[n] for n in self._overridden}
         merged.update(replacements)
         return Tables(self.spark, self.folder, merged)
 

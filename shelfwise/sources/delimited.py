@@ -21,6 +21,9 @@ CANDIDATE_DELIMITERS = (",", ";", "\t", "|")
 
 BOM = "﻿"
 
+# Stand-in the reader uses for unquoted empty fields (nulls in an export).
+UNQUOTED_EMPTY = "\u0001"
+
 
 def detect_delimiter(header_line: str, candidates: Sequence[str] = CANDIDATE_DELIMITERS) -> str:
     """The candidate occurring most often outside quotes in the header line."""
@@ -100,8 +103,10 @@ def read_delimited_typed(spark: SparkSession, path: str, schema: StructType, *,
                          multi_line: bool = True) -> DataFrame:
     """Read an export written by :func:`write_delimited` back with types.
 
-    Only unquoted empty fields are null, so empty strings survive; values
-    are cast from their text form, which is exact for decimals and doubles.
+    Only unquoted empty fields are null, so empty strings (written ``""``)
+    survive: the reader's null token is a control character, which the CSV
+    parser substitutes for unquoted empty fields only.  Values are cast from
+    their text form, which is exact for decimals and doubles.
     """
     raw = (spark.read
            .option("header", True)
@@ -109,7 +114,7 @@ def read_delimited_typed(spark: SparkSession, path: str, schema: StructType, *,
            .option("quote", '"')
            .option("escape", '"')
            .option("multiLine", multi_line)
-           .option("nullValue", "")
+           .option("nullValue", UNQUOTED_EMPTY)
            .option("emptyValue", "")
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-
 from pyspark.sql import functions as F
 
 from shelfwise.operators.lookups import BROADCAST_ROW_LIMIT, month_calendar, store_roles
@@ -34,7 +33,7 @@ class Star:
     def spark(self):
         return self.tables.spark
 
-    def _bounded(self, name: str, df: DataFrame, source: str) -> DataFrame:
+    def _bounded(self, df: DataFrame, source: str) -> DataFrame:
         """Broadcast-hint ``df`` when its source table is within the row bound."""
         key = (self.tables.folder, source)
         small = _SMALL_ENOUGH.get(key) if not self.tables.is_overridden(source) else None
@@ -46,16 +45,16 @@ class Star:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return self._bounded("calendar", month_calendar(self.tables["dim_date"]), "dim_date")
+        return self._bounded(month_calendar(self.tables["dim_date"]), "dim_date")
 
     @cached_property
     def roles(self) -> DataFrame:
-        return self._bounded("roles", store_roles(self.tables["dim_store"]), "dim_store")
+        return self._bounded(store_roles(self.tables["dim_store"]), "dim_store")
 
     @cached_property
     def store_attributes(self) -> DataFrame:
         attrs = self.tables["dim_store"].select("Store_ID", "Store_Type", "Country", "Region")
-        return self._bounded("store_attributes", attrs, "dim_store")
+        return self._bounded(attrs, "dim_store")
 
     def with_tables(self, **replacements: DataFrame) -> "Star":
         return Star(self.tables.with_tables(**replacements))

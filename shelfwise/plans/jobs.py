@@ -8,6 +8,8 @@ as read back from the files.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ def star(spark: SparkSession, folder: str) -> Star:
     return Star(load_tables(spark, folder))
 
 
+def output_dir(spark: SparkSession, folder: str, *parts: str) -> str:
+    """Where a job writes its outputs for the tables in ``folder``.
+
+    Outputs of different table folders never overwrite each other; running a
+    job again over the same folder replaces its previous outputs.
+    """
+    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
+    name = folder.rstrip("/").rsplit("/", 1)[-1] or "tables"
+    return work_dir(spark, f"{name}-{tag}", *parts)
+
+
 # -- builders shared by several jobs (no writing) ---------------------------
 
 def build_bridge(s: Star, extra_product_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -57,23 +70,23 @@ def bridge_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly product x store mart of sales, returns, stock and PO receipts."""
     s = star(spark, folder)
     check_job_inputs("bridge_mart", s.tables)
-    return write_table(build_bridge(s), work_dir(spark, "marts", "bridge_mart"), ["YearMonth"])
+    return write_table(build_bridge(s), output_dir(spark, folder, "marts", "bridge_mart"), ["YearMonth"])
 
 
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Supplier x year scorecard of PO execution and invoice payment."""
     s = star(spark, folder)
     check_job_inputs("supplier_scorecard", s.tables)
-    return write_table(build_scorecard(s), work_dir(spark, "marts", "supplier_scorecard"))
+    return write_table(build_scorecard(s), output_dir(spark, folder, "marts", "supplier_scorecard"))
 
 
 def dc_flows_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Lane x month mart of goods movements, with its two by-products written too."""
     s = star(spark, folder)
     check_job_inputs("dc_flows_mart", s.tables)
-    lanes = write_table(build_lanes(s), work_dir(spark, "marts", "dc_flows_mart"), ["YearMonth"])
-    write_table(marts.dc_flows_summary(lanes), work_dir(spark, "marts", "dc_flows_summary"))
-    write_table(marts.dc_to_store_flows(lanes), work_dir(spark, "marts", "dc_to_store_flows"))
+    lanes = write_table(build_lanes(s), output_dir(spark, folder, "marts", "dc_flows_mart"), ["YearMonth"])
+    write_table(marts.dc_flows_summary(lanes), output_dir(spark, folder, "marts", "dc_flows_summary"))
+    write_table(marts.dc_to_store_flows(lanes), output_dir(spark, folder, "marts", "dc_to_store_flows"))
     return lanes
 
 
@@ -91,13 +104,13 @@ def inventory_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot rows with month and days of coverage."""
     s = star(spark, folder)
     check_job_inputs("inventory_mart", s.tables)
-    return write_table(build_inventory(s), work_dir(spark, "marts", "inventory_mart"), ["YearMonth"])
+    return write_table(build_inventory(s), output_dir(spark, folder, "marts", "inventory_mart"), ["YearMonth"])
 
 
 def logistics_events_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, classified logistics feed, written partitioned by event month."""
     s = star(spark, folder)
-    return write_table(build_typed_events(s), work_dir(spark, "staging", "logistics_events_typed"),
+    return write_table(build_typed_events(s), output_dir(spark, folder, "staging", "logistics_events_typed"),
                        ["YearMonth"])
 
 
@@ -354,9 +367,13 @@ def grain_subjects(s: Star, bridge: DataFrame, inventory: DataFrame, rebuild: Da
 
 
 def quality_report(s: Star, bridge: DataFrame, scorecard: DataFrame, lanes: DataFrame,
-                   inventory: DataFrame) -> DataFrame:
-    """Every check over the given marts and the raw tables, as one report."""
-    rebuild = build_rebuild(s)
+                   inventory: DataFrame, rebuild: DataFrame | None = None) -> DataFrame:
+    """Every check over the given marts and the raw tables, as one report.
+
+    ``rebuild`` is the independent bridge rebuild; pass a written copy to
+    compute it once for the three checks that use it.
+    """
+    rebuild = rebuild if rebuild is not None else build_rebuild(s)
     po_audit, inv_audit = quality.scorecard_audit(s["fact_purchase_orders"], s["fact_supplier_invoices"],
                                                   s.calendar)
     reports = [
@@ -380,12 +397,15 @@ def run_quality_suite(spark: SparkSession, folder: str) -> tuple[DataFrame, bool
     """Build and write the four marts, check them, write the report and
     return it with the verdict (pass only without FAIL rows)."""
     s = star(spark, folder)
-    bridge = bridge_mart(spark, folder)
-    scorecard = supplier_scorecard(spark, folder)
-    lanes = dc_flows_mart(spark, folder)
-    inventory = inventory_mart(spark, folder)
-    report = write_table(quality_report(s, bridge, scorecard, lanes, inventory),
-                         work_dir(spark, "quality", "report"))
+    out = lambda name: output_dir(spark, folder, "quality", name)
+    for job in ("bridge_mart", "supplier_scorecard", "dc_flows_mart", "inventory_mart"):
+        check_job_inputs(job, s.tables)
+    bridge = write_table(build_bridge(s), out("bridge_mart"), ["YearMonth"])
+    scorecard = write_table(build_scorecard(s), out("supplier_scorecard"))
+    lanes = write_table(build_lanes(s), out("dc_flows_mart"), ["YearMonth"])
+    inventory = write_table(build_inventory(s), out("inventory_mart"), ["YearMonth"])
+    rebuild = write_table(build_rebuild(s), out("bridge_rebuild"))
+    report = write_table(quality_report(s, bridge, scorecard, lanes, inventory, rebuild), out("report"))
     return report, verdict(report)
 
 
@@ -463,7 +483,7 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the bridge mart as headed delimited text (replacing an earlier
     export) and read it back with the mart's types."""
     bridge = build_bridge(star(spark, folder))
-    path = work_dir(spark, "exports", "bridge_mart_csv")
+    path = output_dir(spark, folder, "exports", "bridge_mart_csv")
     write_delimited(bridge, path)
     return read_delimited_typed(spark, path, bridge.schema)
 
@@ -480,7 +500,7 @@ def marts_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     per written output with its row count and the suite's verdict.
     """
     s = star(spark, folder)
-    out = lambda name: work_dir(spark, "run", name)
+    out = lambda name: output_dir(spark, folder, "run", name)
     written: list[tuple[str, DataFrame]] = []
 
     def keep(name: str, df: DataFrame, partition_by=()) -> DataFrame:
@@ -509,7 +529,8 @@ def marts_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     keep("supplier_by_category", diagnostics.supplier_by_category(scorecard))
     keep("supplier_by_reliability_band", diagnostics.supplier_by_reliability_band(scorecard))
 
-    report = keep("quality_suite", quality_report(s, bridge, scorecard, lanes, inventory))
+    rebuild = write_table(build_rebuild(s), out("bridge_rebuild"))
+    report = keep("quality_suite", quality_report(s, bridge, scorecard, lanes, inventory, rebuild))
     passed = verdict(report)
     rows = [(name, df.count(), passed) for name, df in written]
     return spark.createDataFrame(rows, RUN_OUTPUT_SCHEMA)

@@ -546,3 +546,10 @@ def counted_po_lines(spark: SparkSession, folder: str) -> DataFrame:
     """PO lines with both quantities known, with order year and underfill,
     behind the fill-rate KPIs."""
     return counted_lines(star(spark, folder))
+
+
+def bridge_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The bridge measures rebuilt independently from the raw facts (each
+    fact aggregated on its own, matched to the sales grains), as the
+    reconciliation and key-coverage checks compare it with the mart."""
+    return build_rebuild(star(spark, folder))

@@ -62,6 +62,11 @@ def number_from_text(c: str | Column) -> Column:
     return F.when(text.rlike(NUMBER_TEXT_PATTERN), text.try_cast("double"))
 
 
+def coerce_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """Text to date in one fixed format; anything else is null (no guessing)."""
+    return F.try_to_date(col_(c).cast("string"), fmt)
+
+
 def normalize_flag(c: str | Column) -> Column:
     """Three-valued flag: 1, 0, or null for anything unrecognised."""
     token = F.lower(strip(col_(c).cast("string")))

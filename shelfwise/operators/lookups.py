@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expressions import nan_to_null, year_month_label
+from shelfwise.functions.expressions import nan_to_null, number_from_text, year_month_label
 
 # Upper bound on rows of a dimension we are willing to ship to every task.
 # The calendar (one row per day) and the store list are far below it; a
@@ -71,3 +71,27 @@ def attach_endpoint_roles(df: DataFrame, roles: DataFrame, from_col: str, to_col
                        F.col("Is_DC").alias("To_Is_DC"))
     out = df.join(src, F.col(from_col) == F.col("__from_id"), "left").drop("__from_id")
     return out.join(dst, F.col(to_col) == F.col("__to_id"), "left").drop("__to_id")
+
+
+def attach_dimension(df: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str],
+                     dim_key: str | None = None) -> DataFrame:
+    """Left-join dimension attributes on ``key``; unmatched and null keys
+    keep their rows with null attributes.  A duplicated dimension key
+    repeats rows, which the grain checks report rather than hide."""
+    lookup_key = f"__dim_{key}"
+    lookup = dim.select(F.col(dim_key or key).alias(lookup_key), *attrs)
+    return df.join(lookup, F.col(key) == F.col(lookup_key), "left").drop(lookup_key)
+
+
+def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Make the named columns numbers: text must be a plain decimal, NaN is
+    missing; names absent from ``df`` are skipped."""
+    types = dict(df.dtypes)
+    out = []
+    for c in df.columns:
+        if c in columns:
+            expr = number_from_text(c) if types[c] == "string" else nan_to_null(c)
+            out.append(expr.alias(c))
+        else:
+            out.append(F.col(f"`{c}`"))
+    return df.select(*out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -96,3 +96,25 @@ def required_columns_report(spark, tables, jobs: Sequence[str] | None = None):
             missing = missing_columns(tables[table], required)
             rows.append((job, table, missing, "FAIL" if missing else "PASS"))
     return spark.createDataFrame(rows, "Job string, Table string, Missing_Columns array<string>, Status string")
+
+
+def conform_columns(df: DataFrame, roles: Mapping[str, Sequence[str]],
+                    defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Project ``df`` onto role columns, each taken from the first of its
+    accepted source names that is present (any case).
+
+    A role with no present name takes its default from ``defaults`` (a
+    literal, typed by the caller's cast later) or is left out when it has
+    none.  The choice is made per column, never per row.
+    """
+    from pyspark.sql import functions as F
+
+    defaults = defaults or {}
+    out = []
+    for role, candidates in roles.items():
+        src = resolve_column(df.columns, candidates)
+        if src is not None:
+            out.append(F.col(f"`{src}`").alias(role))
+        elif role in defaults:
+            out.append(F.lit(defaults[role]).alias(role))
+    return df.select(*out)

@@ -57,27 +57,43 @@ def build_report(stage: str, check: str, counts: DataFrame, examples: DataFrame
     ``n_null_mismatch``; ``examples`` has ``subject`` and ``examples``.
     When ``subjects`` is given, every one of them gets a row, with zero
     counts if nothing was counted for it (for instance an empty table).
+    The parts are stacked and collapsed by subject (one small aggregation)
+    rather than joined, so no join on a constant key can arise.
     """
-    if "n_null_mismatch" not in counts.columns:
-        counts = counts.withColumn("n_null_mismatch", F.lit(0))
-    if subjects is not None:
-        spark = counts.sparkSession
-        listed = spark.createDataFrame([(s,) for s in subjects], "subject string")
-        counts = listed.join(counts, "subject", "left").select(
-            "subject", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_total", "n_bad", "n_null_mismatch")])
+    array_type = ArrayType(StringType())
+    null_long = F.lit(None).cast("long")
+    null_mismatch = F.col("n_null_mismatch") if "n_null_mismatch" in counts.columns else F.lit(0)
+    parts = [counts.select(F.col("subject").cast("string").alias("subject"),
+                           F.col("n_total").cast("long").alias("n_total"),
+                           F.col("n_bad").cast("long").alias("n_bad"),
+                           null_mismatch.cast("long").alias("n_null_mismatch"),
+                           F.lit(None).cast(array_type).alias("examples"))]
     if examples is not None:
-        counts = counts.join(examples, "subject", "left")
-    else:
-        counts = counts.withColumn("examples", F.lit(None).cast(ArrayType(StringType())))
-    n_total = F.col("n_total").cast("long")
-    n_bad = F.col("n_bad").cast("long")
-    return counts.select(
-        F.lit(stage).alias("stage"), F.lit(check).alias("check"), F.col("subject").cast("string"),
+        parts.append(examples.select(F.col("subject").cast("string").alias("subject"), null_long.alias("n_total"),
+                                     null_long.alias("n_bad"), null_long.alias("n_null_mismatch"),
+                                     F.col("examples").cast(array_type).alias("examples")))
+    if subjects is not None:
+        listed = counts.sparkSession.createDataFrame([(s_, 0, 0, 0) for s_ in subjects],
+                                                     "subject string, n_total long, n_bad long, n_null_mismatch long")
+        parts.append(listed.withColumn("examples", F.lit(None).cast(array_type)))
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    merged = stacked.groupBy("subject").agg(
+        F.max("n_total").alias("n_total"), F.max("n_bad").alias("n_bad"),
+        F.coalesce(F.max("n_null_mismatch"), F.lit(0)).alias("n_null_mismatch"),
+        F.max("examples").alias("examples"))
+    if subjects is None:
+        merged = merged.where(F.col("n_total").isNotNull())
+    n_total = F.col("n_total")
+    n_bad = F.col("n_bad")
+    return merged.select(
+        F.lit(stage).alias("stage"), F.lit(check).alias("check"), "subject",
         n_total.alias("n_total"), n_bad.alias("n_bad"),
         F.try_divide(n_bad.cast("double"), n_total.cast("double")).alias("share_bad"),
         F.col("n_null_mismatch").cast("long").alias("n_null_mismatch"),
         status(n_total, n_bad).alias("status"),
-        F.coalesce(F.col("examples"), F.array().cast(ArrayType(StringType()))).alias("examples"))
+        F.coalesce(F.col("examples"), F.array().cast(array_type)).alias("examples"))
 
 
 def fixed_report(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:

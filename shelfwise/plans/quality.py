@@ -141,13 +141,18 @@ def check_po_linkage(fact_invoices: DataFrame, fact_pos: DataFrame) -> DataFrame
 
 
 def invoice_lines_without_po(fact_invoices: DataFrame, fact_pos: DataFrame) -> DataFrame:
-    """Invoice lines whose PO link matches no PO line, per missing pair."""
-    po = fact_pos.select(F.col("PO_ID").alias("__po"), F.col("PO_Line_ID").alias("__line")).distinct()
-    cond = F.col("PO_ID").eqNullSafe(F.col("__po")) & F.col("PO_Line_ID").eqNullSafe(F.col("__line"))
-    orphans = fact_invoices.join(po, cond, "left_anti")
-    return orphans.groupBy("PO_ID", "PO_Line_ID").agg(
+    """Invoice lines whose PO link matches no PO line, per missing pair.
+
+    Invoices are aggregated per link before the match: every service
+    invoice shares the (null, null) link, so matching raw lines would send
+    all of them to one task, while the aggregate combines them map-side.
+    """
+    per_link = fact_invoices.groupBy("PO_ID", "PO_Line_ID").agg(
         F.count(F.lit(1)).alias("Invoice_Lines"), F.countDistinct("Invoice_ID").alias("Invoices"),
         sum0("Invoiced_Amount").cast("decimal(28,2)").alias("Invoiced_Amount"))
+    po = fact_pos.select(F.col("PO_ID").alias("__po"), F.col("PO_Line_ID").alias("__line")).distinct()
+    cond = F.col("PO_ID").eqNullSafe(F.col("__po")) & F.col("PO_Line_ID").eqNullSafe(F.col("__line"))
+    return per_link.join(po, cond, "left_anti")
 
 
 # --------------------------------------------------------------------------

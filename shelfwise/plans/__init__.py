@@ -18,7 +18,12 @@ def reference_sql(name: str) -> str:
     A file may declare ``-- uses: other, ...``; each named query is then
     prepended as a common table expression of that name.
     """
-    body = _raw_sql(name)
+    return compose_sql(_raw_sql(name))
+
+
+def compose_sql(body: str) -> str:
+    """Prepend the queries a SQL text declares with ``-- uses:`` as common
+    table expressions (recursively)."""
     used = [u.strip() for m in _USES.findall(body) for u in m.split(",") if u.strip()]
     if not used:
         return body

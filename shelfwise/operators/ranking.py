@@ -10,21 +10,24 @@ contiguous in sort order, so the block table has at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_share(df: DataFrame, group: str, value: str, tiebreak: str,
-                  num_ranges: int | None = None) -> DataFrame:
-    """Adds ``Rank`` (1 = largest ``value`` in the group, ties by ``tiebreak``
-    ascending), ``Share`` of the group total and ``Cumulative_Share`` of
-    ranks 1..Rank.  Shares are null when the group total is 0 or null.
+def running_totals(df: DataFrame, group: str, order: list[Column], value: str,
+                   num_ranges: int | None = None) -> DataFrame:
+    """Adds ``__rank`` (1-based position in ``order`` within ``group``),
+    ``__cum`` (running sum of ``value`` up to and including the row) and
+    ``__total`` (the group's sum), computed range by range.
 
-    ``(group, tiebreak)`` must be unique, which holds for aggregated input.
+    ``order`` must make rows unique within a group.  ``group`` may be a
+    struct column to group by several columns.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(value).desc_nulls_last(), F.col(tiebreak).asc_nulls_first()]
     ranged = (df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order)
               .withColumn("__range", F.spark_partition_id()))
     inside = Window.partitionBy("__range", group).orderBy(*order)
@@ -41,8 +44,58 @@ def running_share(df: DataFrame, group: str, value: str, tiebreak: str,
     joined = local.join(F.broadcast(offsets),
                         (F.col("__range") == F.col("__b_range")) & F.col(group).eqNullSafe(F.col("__b_group")),
                         "inner")
+    return joined.select(*df.columns, (F.col("__local_rank") + F.col("__rank_offset")).alias("__rank"),
+                         (F.col("__local_sum") + F.col("__sum_offset")).alias("__cum"), "__total")
+
+
+def running_share(df: DataFrame, group: str, value: str, tiebreak: str,
+                  num_ranges: int | None = None) -> DataFrame:
+    """Adds ``Rank`` (1 = largest ``value`` in the group, ties by ``tiebreak``
+    ascending), ``Share`` of the group total and ``Cumulative_Share`` of
+    ranks 1..Rank.  Shares are null when the group total is 0 or null.
+
+    ``(group, tiebreak)`` must be unique, which holds for aggregated input.
+    """
+    order = [F.col(value).desc_nulls_last(), F.col(tiebreak).asc_nulls_first()]
+    ranked = running_totals(df, group, order, value, num_ranges)
     total = F.col("__total").cast("double")
     share = F.when(total != 0, F.col(value).cast("double") / total)
-    cumulative = F.when(total != 0, (F.col("__local_sum") + F.col("__sum_offset")).cast("double") / total)
-    return joined.select(*df.columns, (F.col("__local_rank") + F.col("__rank_offset")).alias("Rank"),
-                         share.alias("Share"), cumulative.alias("Cumulative_Share"))
+    cumulative = F.when(total != 0, F.col("__cum").cast("double") / total)
+    return ranked.select(*df.columns, F.col("__rank").alias("Rank"), share.alias("Share"),
+                         cumulative.alias("Cumulative_Share"))
+
+
+def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value: str,
+                    quantiles: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group by linear interpolation between order
+    statistics (zero-based position q x (count - 1)).
+
+    Values are first counted per (group, value), which combines map-side;
+    a running count over the sorted distinct values (range by range) then
+    locates the two order statistics around each position.  No group is
+    ever gathered into one task, whatever its size or number of distinct
+    values.  Returns one row per group with a non-null value, columns
+    ``q0, q1, ...`` in the order of ``quantiles``.
+    """
+    groups = list(group_cols)
+    freq = (long_df.where(F.col(value).isNotNull()).groupBy(*groups, value)
+            .agg(F.count(F.lit(1)).alias("__c"))
+            .withColumn("__g", F.struct(*[F.col(c) for c in groups])))
+    ranked = running_totals(freq, "__g", [F.col(value).asc()], "__c")
+    before = F.col("__cum") - F.col("__c")          # values strictly smaller than this one
+    last = F.col("__total") - 1
+    holds = {}
+    for i, q in enumerate(quantiles):
+        pos = F.lit(float(q)) * last
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            holds[(i, side)] = (before <= rank) & (rank < F.col("__cum"))
+    hit = reduce(lambda a, b: a | b, holds.values())
+    picked = ranked.where(hit).groupBy(*groups).agg(
+        F.max("__total").alias("__n"),
+        *[F.max(F.when(cond, F.col(value))).alias(f"__{side}{i}") for (i, side), cond in holds.items()])
+    out = [F.col(c) for c in groups]
+    for i, q in enumerate(quantiles):
+        pos = F.lit(float(q)) * (F.col("__n") - 1)
+        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        out.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(f"q{i}"))
+    return picked.select(*out)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import nan_to_null
+from shelfwise.operators.ranking import exact_quantiles
 
 STAT_COLUMNS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
@@ -23,18 +24,19 @@ def describe_values(long_df: DataFrame, group_cols: Sequence[str], value: str =
     """count, mean, sample std, min, exact linear quartiles and max per group.
 
     Statistics run over non-null values; a group without any gives count 0
-    and nulls.  ``percentile`` keeps a value -> frequency map that merges
-    across partitions, so its buffer grows with distinct values rather than
-    rows -- suitable for day counts and rates.
+    and nulls.  The quartiles come from :func:`exact_quantiles`, which never
+    gathers a group into one task; the other statistics combine map-side.
+    Both one-row-per-group results are stacked and collapsed by group.
     """
+    groups = list(group_cols)
     v = F.col(value)
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = long_df.groupBy(*group_cols).agg(
+    stats = long_df.groupBy(*groups).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), q.alias("__q"), F.max(v).alias("max"))
-    return agg.select(*group_cols, "count", "mean", "std", "min",
-                      F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"),
-                      F.col("__q")[2].alias("p75"), "max")
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    quart = exact_quantiles(long_df, groups, value, (0.25, 0.5, 0.75)).select(
+        *groups, F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"))
+    both = stats.unionByName(quart, allowMissingColumns=True)
+    return both.groupBy(*groups).agg(*[F.max(c).alias(c) for c in STAT_COLUMNS]).select(*groups, *STAT_COLUMNS)
 
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -65,3 +65,26 @@ def test_assortment_sketch_option_is_close(spark, sf01):
     assert exact.keys() == approx.keys()
     close = sum(1 for k in exact if abs(approx[k] - exact[k]) <= 0.05 * max(exact[k], 1))
     assert close >= 0.95 * len(exact)
+
+
+def _linear_quantile(values, q):
+    values = sorted(values)
+    pos = q * (len(values) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return values[lo] + (pos - lo) * (values[hi] - values[lo])
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    from shelfwise.operators.ranking import exact_quantiles
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([1.5, 2.0, 2.0, rnd.random() * 100])) for _ in range(3000)]
+    rows += [("single", 4.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = (0.0, 0.25, 0.5, 0.75, 0.99, 1.0)
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    assert "empty" not in got
+    for g in ("a", "b", None, "single"):
+        values = [v for k, v in rows if k == g and v is not None]
+        for i, q in enumerate(qs):
+            assert math.isclose(got[g][f"q{i}"], _linear_quantile(values, q), rel_tol=1e-12)

@@ -30,6 +30,7 @@ from pyspark.sql.types import StructType
 from shelfwise.functions.expressions import ratio_double
 from shelfwise.operators.lookups import attach_calendar
 from shelfwise.plans import marts
+from shelfwise.session import work_dir
 
 
 def lane_aggregation(events: DataFrame, calendar: DataFrame, roles: DataFrame) -> DataFrame:
@@ -59,27 +60,52 @@ def _read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFr
         return None
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], month: str = "YearMonth") -> None:
+def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], month: str = "YearMonth",
+                  batch_id: int | None = None) -> None:
     """Merge ``updates`` (full rows, unique on ``keys``) into the table at
-    ``path``, partitioned by ``month``; only touched months are rewritten."""
+    ``path``, partitioned by ``month``; only touched months are rewritten.
+
+    With a ``batch_id`` the merged months are first written to
+    ``<path>/_staging/batch=<id>`` followed by a completion marker, and the
+    table's months are then replaced from that copy.  If the process dies
+    while the months are being replaced, the replayed batch finds the
+    completed copy and applies it again instead of merging with a
+    half-replaced table, so no lane is lost.  Folders starting with ``_``
+    are ignored by readers of the table.
+    """
     spark = updates.sparkSession
-    updates = updates.persist()
-    try:
-        if updates.isEmpty():
-            return
-        existing = _read_existing(spark, path, updates.schema)
-        merged = updates
-        if existing is not None:
-            touched = updates.select(F.col(month).alias("__m")).distinct()
-            upd_keys = updates.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
-            same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
-            kept = (existing.join(F.broadcast(touched), F.col(month).eqNullSafe(F.col("__m")), "left_semi")
-                    .join(upd_keys, same_key, "left_anti"))
-            merged = kept.unionByName(updates)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(month).parquet(path))
-    finally:
-        updates.unpersist()
+    schema = updates.schema
+    staged = f"{path}/_staging/batch={batch_id}" if batch_id is not None else None
+    merged = _read_existing(spark, staged + "_done", schema) if staged else None
+    if merged is not None:
+        merged = _read_existing(spark, staged, schema)
+    else:
+        updates = updates.persist()
+        try:
+            if updates.isEmpty():
+                return
+            existing = _read_existing(spark, path, schema)
+            merged = updates
+            if existing is not None:
+                touched = updates.select(F.col(month).alias("__m")).distinct()
+                upd_keys = updates.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+                same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys])
+                kept = (existing.join(F.broadcast(touched), F.col(month).eqNullSafe(F.col("__m")), "left_semi")
+                        .join(upd_keys, same_key, "left_anti"))
+                merged = kept.unionByName(updates)
+            if staged:
+                merged.write.mode("overwrite").parquet(staged)
+                spark.range(1).write.mode("overwrite").parquet(staged + "_done")
+                merged = _read_existing(spark, staged, schema)
+            else:
+                # Without a batch id the merge is materialised in the shared
+                # checkpoint folder before the table it reads from is rewritten.
+                work_dir(spark)
+                merged = merged.checkpoint(eager=True)
+        finally:
+            updates.unpersist()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(month).parquet(path))
 
 
 def _start(agg: DataFrame, sink, checkpoint: str, available_now: bool,
@@ -105,8 +131,8 @@ def start_lane_mart_stream(spark: SparkSession, source: str, schema: StructType,
                            processing_time: str | None = None) -> StreamingQuery:
     """Maintain the lane mart at ``mart_path`` from Parquet files landing in ``source``."""
     agg = lane_aggregation(read_feed(spark, source, schema, max_files_per_trigger), calendar, roles)
-    return _start(agg, lambda df, _batch: upsert_by_key(df, mart_path, marts.LANE_KEYS), checkpoint,
-                  available_now, processing_time)
+    return _start(agg, lambda df, batch: upsert_by_key(df, mart_path, marts.LANE_KEYS, batch_id=batch),
+                  checkpoint, available_now, processing_time)
 
 
 def start_sla_stream(spark: SparkSession, source: str, schema: StructType, calendar: DataFrame,
@@ -114,7 +140,8 @@ def start_sla_stream(spark: SparkSession, source: str, schema: StructType, calen
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Maintain the monthly SLA breach share at ``table_path``."""
     agg = sla_aggregation(read_feed(spark, source, schema, max_files_per_trigger), calendar)
-    return _start(agg, lambda df, _batch: upsert_by_key(with_sla_share(df), table_path, ["YearMonth"]),
+    return _start(agg, lambda df, batch: upsert_by_key(with_sla_share(df), table_path, ["YearMonth"],
+                                                      batch_id=batch),
                   checkpoint, available_now, processing_time)
 
 

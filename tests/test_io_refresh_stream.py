@@ -137,3 +137,20 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf01, capsys):
     text = _plan(jobs.sales_monthly(spark, sf01), capsys)
     assert "ReadSchema: struct<Date_ID:bigint,Product_ID:bigint,Store_ID:bigint,Units_Sold:double," in text
     assert "Sales_Line_ID" not in text
+
+
+def test_replayed_batch_reapplies_its_staged_merge(spark, tmp_path):
+    # Rows made up for the test: an upsert whose table swap is interrupted
+    # is replayed with the same batch id and must not lose untouched keys.
+    path = str(tmp_path / "t")
+    first = spark.createDataFrame([("202401", 1, 1.0), ("202401", 2, 2.0), ("202402", 3, 3.0)],
+                                  "YearMonth string, k long, v double")
+    lanes.upsert_by_key(first, path, ["k"], batch_id=0)
+    update = spark.createDataFrame([("202401", 2, 20.0)], "YearMonth string, k long, v double")
+    lanes.upsert_by_key(update, path, ["k"], batch_id=1)
+    # Simulate a crash that wiped month 202401 after staging: replay batch 1.
+    spark.createDataFrame([("202401", 9, 9.0)], "YearMonth string, k long, v double").write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YearMonth").parquet(path)
+    lanes.upsert_by_key(update, path, ["k"], batch_id=1)
+    got = sorted((r.k, r.v) for r in spark.read.schema("k long, v double, YearMonth string").parquet(path).collect())
+    assert got == [(1, 1.0), (2, 20.0), (3, 3.0)]

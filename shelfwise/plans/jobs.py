@@ -400,10 +400,12 @@ def run_quality_suite(spark: SparkSession, folder: str) -> tuple[DataFrame, bool
     out = lambda name: output_dir(spark, folder, "quality", name)
     for job in ("bridge_mart", "supplier_scorecard", "dc_flows_mart", "inventory_mart"):
         check_job_inputs(job, s.tables)
-    bridge = write_table(build_bridge(s), out("bridge_mart"), ["YearMonth"])
+    # The suite's copies of the marts only cut lineage for the checks, so
+    # they are written flat; the published marts are partitioned by month.
+    bridge = write_table(build_bridge(s), out("bridge_mart"))
     scorecard = write_table(build_scorecard(s), out("supplier_scorecard"))
-    lanes = write_table(build_lanes(s), out("dc_flows_mart"), ["YearMonth"])
-    inventory = write_table(build_inventory(s), out("inventory_mart"), ["YearMonth"])
+    lanes = write_table(build_lanes(s), out("dc_flows_mart"))
+    inventory = write_table(build_inventory(s), out("inventory_mart"))
     rebuild = write_table(build_rebuild(s), out("bridge_rebuild"))
     report = write_table(quality_report(s, bridge, scorecard, lanes, inventory, rebuild), out("report"))
     return report, verdict(report)

@@ -19,6 +19,30 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per task for scans and shuffles.  Large enough to keep task
+# counts manageable on a 1000-executor cluster, small enough that a task's
+# aggregation buffers and sort runs fit in executor memory without spilling.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Sizing for a run over ``input_bytes`` of Parquet.
+
+    The initial shuffle partition count follows the input size (about one
+    partition per ``partition_bytes``, never fewer than 200); adaptive
+    execution then coalesces small partitions towards the same advisory size
+    and splits skewed ones, so the setting holds from gigabytes to 100 TB.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(app_name: str = "shelfwise", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

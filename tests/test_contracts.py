@@ -48,3 +48,11 @@ def test_coerce_helpers(spark):
     dim = spark.createDataFrame([(1, "one")], "k long, name string")
     joined = attach_dimension(df.select("k").union(spark.createDataFrame([(None,)], "k long")), dim, "k", ["name"])
     assert sorted((r.k or 0, r.name or "") for r in joined.collect()) == [(0, ""), (1, "one"), (2, "")]
+
+
+def test_scale_conf_grows_with_input():
+    from shelfwise.session import scale_conf
+
+    small, large = scale_conf(10 * 2**30), scale_conf(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)

@@ -26,10 +26,11 @@ def running_totals(df: DataFrame, group: str, order: list[Column], value: str,
     ``order`` must make rows unique within a group.  ``group`` may be a
     struct column to group by several columns.
     """
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order)
-              .withColumn("__range", F.spark_partition_id()))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges (they stay contiguous), so small inputs get few ranges.
+    sort_keys = [F.col(group).asc_nulls_first(), *order]
+    ranged = df.repartitionByRange(num_ranges, *sort_keys) if num_ranges else df.repartitionByRange(*sort_keys)
+    ranged = ranged.withColumn("__range", F.spark_partition_id())
     inside = Window.partitionBy("__range", group).orderBy(*order)
     local = (ranged.withColumn("__local_rank", F.row_number().over(inside))
              .withColumn("__local_sum", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))))
@@ -66,7 +67,7 @@ def running_share(df: DataFrame, group: str, value: str, tiebreak: str,
 
 
 def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value: str,
-                    quantiles: Sequence[float]) -> DataFrame:
+                    quantiles: Sequence[float], num_ranges: int | None = None) -> DataFrame:
     """Exact quantiles per group by linear interpolation between order
     statistics (zero-based position q x (count - 1)).
 
@@ -81,7 +82,7 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value: str,
     freq = (long_df.where(F.col(value).isNotNull()).groupBy(*groups, value)
             .agg(F.count(F.lit(1)).alias("__c"))
             .withColumn("__g", F.struct(*[F.col(c) for c in groups])))
-    ranked = running_totals(freq, "__g", [F.col(value).asc()], "__c")
+    ranked = running_totals(freq, "__g", [F.col(value).asc()], "__c", num_ranges)
     before = F.col("__cum") - F.col("__c")          # values strictly smaller than this one
     last = F.col("__total") - 1
     holds = {}

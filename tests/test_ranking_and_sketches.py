@@ -82,7 +82,7 @@ def test_exact_quantiles_match_brute_force(spark):
     rows += [("single", 4.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = (0.0, 0.25, 0.5, 0.75, 0.99, 1.0)
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, num_ranges=5).collect()}
     assert "empty" not in got
     for g in ("a", "b", None, "single"):
         values = [v for k, v in rows if k == g and v is not None]

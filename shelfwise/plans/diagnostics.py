@@ -16,9 +16,6 @@ from shelfwise.operators.statistics import STAT_COLUMNS, describe_values, stack_
 from shelfwise.plans.marts import po_lines_with_year
 from shelfwise.plans.staging import with_demand_supply_gap
 
-GAP_MEASURES = ("Rows", "Avg_Gap", "Overbuy_Pct", "Underbuy_Pct", "Ratio_Avg")
-
-
 def _gap_aggregates() -> list:
     return [F.count(F.lit(1)).alias("Rows"),
             F.avg("Demand_Supply_Gap").alias("Avg_Gap"),

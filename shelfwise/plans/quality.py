@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.expressions import key_text, nan_to_null, sum0, truthy_flag
 from shelfwise.operators.report import (FAIL, INFO, PASS, SKIP, build_report, fixed_report,
                                         smallest_examples)
+from shelfwise.operators.statistics import key_counts
 from shelfwise.plans import marts
 from shelfwise.plans.marts import GRAIN
 from shelfwise.plans.staging import stock_theoretical
@@ -159,7 +160,7 @@ def invoice_lines_without_po(fact_invoices: DataFrame, fact_pos: DataFrame) -> D
 # Grain and inventory
 
 def grain_report_counts(df: DataFrame, subject: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    per_key = df.groupBy(*keys).count().withColumn("subject", F.lit(subject))
+    per_key = key_counts(df, keys).withColumn("subject", F.lit(subject))
     counts = per_key.groupBy("subject").agg(F.sum("count").alias("n_total"),
                                             F.sum(F.col("count") - 1).alias("n_bad"))
     # An empty table still reports zero rows.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -86,12 +85,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
                 "by all executors before running shelfwise jobs")
         base = sc.getCheckpointDir()
     return "/".join([base.rstrip("/"), "shelfwise", *parts])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's own file functions can use a path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

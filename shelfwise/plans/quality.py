@@ -173,17 +173,30 @@ def grain_report_counts(df: DataFrame, subject: str, keys: Sequence[str]) -> tup
 
 
 def check_grain(subjects: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Duplicate keys per subject; a missing key column fails the subject."""
-    reports = []
-    spark = None
+    """Duplicate keys per subject; a missing key column fails the subject.
+
+    Subjects keyed by one integer column (the dimensions) are stacked and
+    counted in a single aggregation; composite keys are counted per subject.
+    """
+    reports, single = [], []
+    spark = next(iter(subjects.values()))[0].sparkSession
     for subject, (df, keys) in subjects.items():
-        spark = df.sparkSession
         if any(k not in df.columns for k in keys):
             reports.append(fixed_report(spark, [("grain", "duplicate_keys", subject, None, None, None, 0,
                                                  FAIL, [])]))
-            continue
-        counts, examples = grain_report_counts(df, subject, keys)
-        reports.append(build_report("grain", "duplicate_keys", counts, examples))
+        elif len(keys) == 1 and dict(df.dtypes)[keys[0]] in ("bigint", "int", "smallint", "tinyint"):
+            single.append((subject, df.select(F.lit(subject).alias("subject"),
+                                              F.col(keys[0]).cast("long").alias("key"))))
+        else:
+            counts, examples = grain_report_counts(df, subject, keys)
+            reports.append(build_report("grain", "duplicate_keys", counts, examples))
+    if single:
+        per_key = _union([df for _, df in single]).groupBy("subject", "key").count()
+        counts = per_key.groupBy("subject").agg(F.sum("count").alias("n_total"),
+                                                F.sum(F.col("count") - 1).alias("n_bad"))
+        examples = smallest_examples(per_key.where(F.col("count") > 1), ["key"], key_text("key"))
+        reports.append(build_report("grain", "duplicate_keys", counts, examples,
+                                    subjects=[name for name, _ in single]))
     return _union(reports)
 
 

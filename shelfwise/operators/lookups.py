@@ -16,14 +16,17 @@ from shelfwise.functions.expressions import nan_to_null, number_from_text, year_
 BROADCAST_ROW_LIMIT = 250_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking the side really is small.
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.  Counting at most
+    ``max_rows + 1`` rows is a cheap, bounded job even on a huge table."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    Counting at most ``max_rows + 1`` rows is a cheap bounded job; beyond
-    the bound the frame is returned unhinted and Spark plans a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking the side really is small;
+    beyond the bound the frame is returned unhinted and Spark plans a
+    shuffle join instead."""
+    return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def month_calendar(dim_date: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.lookups import BROADCAST_ROW_LIMIT, month_calendar, store_roles
+from shelfwise.operators.lookups import month_calendar, store_roles, within_rows
 from shelfwise.sources.tables import Tables
 
 # Outcome of the size check per (folder, lookup), so a process running many
@@ -38,7 +38,7 @@ class Star:
         key = (self.tables.folder, source)
         small = _SMALL_ENOUGH.get(key) if not self.tables.is_overridden(source) else None
         if small is None:
-            small = df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+            small = within_rows(df)
             if not self.tables.is_overridden(source):
                 _SMALL_ENOUGH[key] = small
         return F.broadcast(df) if small else df

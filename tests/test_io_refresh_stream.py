@@ -154,3 +154,15 @@ def test_replayed_batch_reapplies_its_staged_merge(spark, tmp_path):
     lanes.upsert_by_key(update, path, ["k"], batch_id=1)
     got = sorted((r.k, r.v) for r in spark.read.schema("k long, v double, YearMonth string").parquet(path).collect())
     assert got == [(1, 1.0), (2, 20.0), (3, 3.0)]
+
+
+def test_bounded_broadcast_hints_only_small_sides(spark, capsys):
+    from shelfwise.operators.lookups import bounded_broadcast
+
+    small = spark.range(5)
+    big = spark.range(50)
+    capsys.readouterr()
+    bounded_broadcast(small, max_rows=10).explain(mode="extended")
+    assert "ResolvedHint (strategy=broadcast)" in capsys.readouterr().out
+    bounded_broadcast(big, max_rows=10).explain(mode="extended")
+    assert "strategy=broadcast" not in capsys.readouterr().out

@@ -555,3 +555,13 @@ def bridge_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     fact aggregated on its own, matched to the sales grains), as the
     reconciliation and key-coverage checks compare it with the mart."""
     return build_rebuild(star(spark, folder))
+
+
+def dashboard_kpi_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-off sheet of the board KPIs for the review year, computed with
+    this library's definitions, to compare a migrated dashboard against."""
+    s = star(spark, folder)
+    pos = positions(s)
+    lines = counted_lines(s)
+    return kpis.kpi_signoff_sheet(build_capital(s, pos), pos, lines, kpis.supplier_concentration(lines),
+                                  classified(s))

@@ -345,3 +345,35 @@ def executive_overview(capital: DataFrame, positions: DataFrame, fill: DataFrame
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     cols = ("Capital_Trapped", "Zero_Stock_Share", "PO_Fill_Rate", "SLA_Breach_Share")
     return stacked.groupBy("Year").agg(*[F.max(c).alias(c) for c in cols])
+
+
+def kpi_signoff_sheet(capital: DataFrame, positions: DataFrame, lines: DataFrame, concentration: DataFrame,
+                      classified: DataFrame, year: int = REVIEW_YEAR, top_n: int = 10) -> DataFrame:
+    """The board KPIs of the review year in long form (KPI, Year, Value),
+    for comparing a migrated dashboard line by line.
+
+    Every value follows this module's definitions; each is a one-row
+    aggregate, and the rows are stacked (no joins).  A KPI without data has
+    a null value but keeps its row.
+    """
+    lo, hi = year_months(year)
+    pos = positions.where(F.col("YearMonth").between(lo, hi))
+    fill = lines.where(F.col("Year") == year)
+    events = classified.where(F.col("Year") == year)
+    values = [
+        ("Capital_Trapped", capital.agg(F.sum("Capital_Trapped").cast("double"))),
+        ("Zero_Stock_Share", pos.agg(ratio_double(F.count_if("Zero_Stock"), F.count_if("Active")))),
+        ("Low_Coverage_Share", pos.agg(ratio_double(F.count_if("Low_Coverage"), F.count_if("Active")))),
+        ("Overstock_Share", pos.agg(ratio_double(F.count_if("Overstock"), F.count_if("Active")))),
+        ("PO_Fill_Rate", fill.agg(ratio_double(F.sum("Received"), F.sum("Ordered")))),
+        ("Underfilled_Units", fill.agg(F.sum("Underfill").cast("double"))),
+        ("Short_Line_Share", fill.agg(ratio_double(F.count_if(F.col("Received") < F.col("Ordered")),
+                                                   F.count(F.lit(1))))),
+        (f"Top{top_n}_Supplier_Underfill_Share",
+         concentration.where((F.col("Year") == year) & (F.col("Rank") <= top_n))
+         .agg(F.max("Cumulative_Share").cast("double"))),
+        ("SLA_Breach_Share", events.agg(ratio_double(F.count_if(F.col("Late_Flag") == 1), F.count("Late_Flag")))),
+    ]
+    rows = [df.select(F.lit(name).alias("KPI"), F.lit(year).cast("int").alias("Year"),
+                      F.col(df.columns[0]).cast("double").alias("Value")) for name, df in values]
+    return reduce(lambda a, b: a.unionByName(b), rows)

@@ -396,19 +396,20 @@ def duplicate_rows_report(tables, names: Sequence[str] = tuple(NATURAL_KEYS)) ->
     """Rows, exact repeated rows and repeated natural keys per table.
 
     Grouping treats nulls as equal and NaN as equal to NaN, as required.
+    Each table is read and shuffled once: both counts come from one
+    aggregation of its distinct rows.
     """
     spark = tables.spark
     parts = []
     for name in names:
         df = tables[name]
         keys = NATURAL_KEYS[name]
-        full = df.groupBy(*df.columns).count().agg(
-            sum0("count").alias("Rows"), F.count(F.lit(1)).alias("__distinct_rows"))
-        by_key = df.groupBy(*keys).count().agg(F.count(F.lit(1)).alias("__distinct_keys"))
-        stacked = _union([full.withColumn("Table", F.lit(name)), by_key.withColumn("Table", F.lit(name))])
-        parts.append(stacked.groupBy("Table").agg(
-            F.max("Rows").alias("Rows"), F.max("__distinct_rows").alias("__dr"),
-            F.max("__distinct_keys").alias("__dk")))
+        # One chain per table: distinct rows with their multiplicity, then
+        # per key the rows and distinct rows it holds, then the totals.
+        per_key = (df.groupBy(*df.columns).count()
+                   .groupBy(*keys).agg(F.sum("count").alias("__rows"), F.count(F.lit(1)).alias("__distinct")))
+        parts.append(per_key.agg(sum0("__rows").alias("Rows"), sum0("__distinct").alias("__dr"),
+                                 F.count(F.lit(1)).alias("__dk")).withColumn("Table", F.lit(name)))
     out = _union(parts)
     key_text_map = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(",".join(NATURAL_KEYS[n])))])
     return out.select("Table", F.col("Rows").cast("long").alias("Rows"),

@@ -41,9 +41,9 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """As many copies of each document as the target shares of the sources ask for."""
-    copies = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS).select("doc_id", "copies").filter("copies <> 1")
+    copies = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS).select("doc_id", F.col("copies").alias("_copies")).filter("_copies <> 1")
     return (docs.join(copies, "doc_id", "left")
-            .withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))))
+            .withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1)))))
             .select(docs.columns))
 
 

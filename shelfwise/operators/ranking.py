@@ -5,7 +5,7 @@ of a group in a single task.  Here the rows are range-partitioned on the
 full sort order instead, running sums are computed inside each range, and
 each range then adds the totals of the ranges before it.  Ranges are
 contiguous in sort order, so the block table has at most
-``ranges + groups`` rows and is safe to broadcast.
+``ranges + groups`` rows.  Numbering the ranges runs a Spark job.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import work_dir
+
 
 def running_totals(df: DataFrame, group: str, order: list[Column], value: str,
                    num_ranges: int | None = None) -> DataFrame:
@@ -30,7 +32,10 @@ def running_totals(df: DataFrame, group: str, order: list[Column], value: str,
     # ranges (they stay contiguous), so small inputs get few ranges.
     sort_keys = [F.col(group).asc_nulls_first(), *order]
     ranged = df.repartitionByRange(num_ranges, *sort_keys) if num_ranges else df.repartitionByRange(*sort_keys)
-    ranged = ranged.withColumn("__range", F.spark_partition_id())
+    # The rows and the block totals below must see the same ranges.  Spark samples the
+    # boundaries anew for each branch of a plan, so the numbered rows are written once.
+    work_dir(df.sparkSession)
+    ranged = ranged.withColumn("__range", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("__range", group).orderBy(*order)
     local = (ranged.withColumn("__local_rank", F.row_number().over(inside))
              .withColumn("__local_sum", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, 0))))
@@ -42,7 +47,7 @@ def running_totals(df: DataFrame, group: str, order: list[Column], value: str,
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__rank_offset"),
         F.coalesce(F.sum("__s").over(before), F.lit(0)).alias("__sum_offset"),
         F.sum("__s").over(Window.partitionBy(group)).alias("__total"))
-    joined = local.join(F.broadcast(offsets),
+    joined = local.join(offsets,
                         (F.col("__range") == F.col("__b_range")) & F.col(group).eqNullSafe(F.col("__b_group")),
                         "inner")
     return joined.select(*df.columns, (F.col("__local_rank") + F.col("__rank_offset")).alias("__rank"),

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from shelfwise.operators.lookups import month_calendar, store_roles, within_rows
 from shelfwise.sources.tables import Tables
 
-# Outcome of the size check per (folder, lookup), so a process running many
-# jobs over the same tables counts each small dimension once.
-_SMALL_ENOUGH: dict[tuple[str, str], bool] = {}
-
 
 class Star:
     """A folder of star-schema tables plus lookups prepared once per run.
@@ -25,6 +21,7 @@ class Star:
 
     def __init__(self, tables: Tables):
         self.tables = tables
+        self._small: dict[str, bool] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -34,14 +31,10 @@ class Star:
         return self.tables.spark
 
     def _bounded(self, df: DataFrame, source: str) -> DataFrame:
-        """Broadcast-hint ``df`` when its source table is within the row bound."""
-        key = (self.tables.folder, source)
-        small = _SMALL_ENOUGH.get(key) if not self.tables.is_overridden(source) else None
-        if small is None:
-            small = within_rows(df)
-            if not self.tables.is_overridden(source):
-                _SMALL_ENOUGH[key] = small
-        return F.broadcast(df) if small else df
+        """Broadcast-hint ``df`` when it is within the row bound, counted once per run."""
+        if source not in self._small:
+            self._small[source] = within_rows(df)
+        return F.broadcast(df) if self._small[source] else df
 
     @cached_property
     def calendar(self) -> DataFrame:

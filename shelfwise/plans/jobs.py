@@ -2,23 +2,26 @@
 
 Jobs wire tables to the DataFrame operators of :mod:`shelfwise.plans`.  The
 mart jobs check their column contracts first, then write their table into
-the run's work folder (see :func:`shelfwise.session.work_dir`) and return it
+the output folder (see :func:`shelfwise.session.outputs_dir`) and return it
 as read back from the files.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans import diagnostics, kpis, marts, quality, staging
 from shelfwise.plans.context import Star
-from shelfwise.operators.report import verdict
+from shelfwise.operators.lookups import attach_calendar
+from shelfwise.operators.report import FAIL, SKIP, fixed_report, verdict
 from shelfwise.plans.writing import write_table
-from shelfwise.session import work_dir
-from shelfwise.sources.contracts import check_job_inputs, required_columns_report
+from shelfwise.session import outputs_dir
+from shelfwise.sources.contracts import MissingColumnsError, check_job_inputs, required_columns_report, require_columns
 from shelfwise.sources.delimited import read_delimited_typed, write_delimited
 from shelfwise.sources.tables import load_tables
 
@@ -35,7 +38,7 @@ def output_dir(spark: SparkSession, folder: str, *parts: str) -> str:
     """
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
     name = folder.rstrip("/").rsplit("/", 1)[-1] or "tables"
-    return work_dir(spark, f"{name}-{tag}", *parts)
+    return outputs_dir(spark, f"{name}-{tag}", *parts)
 
 
 # -- builders shared by several jobs (no writing) ---------------------------
@@ -176,17 +179,70 @@ def supplier_reliability_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- diagnostics ----------------------------------------------------------------
 
+def write_summary(spark: SparkSession, folder: str, name: str, summary: DataFrame) -> DataFrame:
+    return write_table(summary, output_dir(spark, folder, "diagnostics", name))
+
+
+#: The leading columns that name a row of each summary.
+SUMMARY_KEYS = {
+    "demand_supply_by_category": 1, "demand_supply_by_store_type": 1, "demand_supply_abcxyz": 2,
+    "demand_supply_heatmap": 2, "supplier_overall_summary": 1, "supplier_overall_extra_kpi": 1,
+    "supplier_by_region": 1, "supplier_by_category": 1, "supplier_by_reliability_band": 1}
+
+
+def build_summaries(bridge: DataFrame, scorecard: DataFrame, dim_product: DataFrame) -> dict[str, DataFrame]:
+    """All nine diagnostics of a bridge mart and a scorecard, by name."""
+    classed = with_product_classes(bridge, dim_product)
+    return {name: getattr(diagnostics, name)(classed if name == "demand_supply_abcxyz" else
+                                             bridge if name.startswith("demand") else scorecard)
+            for name in SUMMARY_KEYS}
+
+
+def diagnose_published(spark: SparkSession, folder: str, published: str) -> DataFrame:
+    """Summarises the marts written to ``published`` without reading the raw facts.
+
+    Writes each summary as a table and returns them stacked, one row per value.
+    """
+    marts_read = {}
+    for name, columns in PUBLISHED_COLUMNS.items():
+        mart = spark.read.parquet(f"{published}/{name}")
+        marts_read[name] = require_columns(mart, columns, name)
+    summaries = build_summaries(marts_read["bridge_mart"], marts_read["supplier_scorecard"],
+                                star(spark, folder)["dim_product"])
+    parts = []
+    for name, summary in summaries.items():
+        written = write_table(summary, output_dir(spark, folder, "published_diagnostics", name))
+        keys, values = written.columns[:SUMMARY_KEYS[name]], written.columns[SUMMARY_KEYS[name]:]
+        group = [F.col(k).cast("string") for k in keys] + [F.lit(None).cast("string")] * (2 - len(keys))
+        parts.append(written.select(
+            F.lit(name).alias("Summary"), group[0].alias("Group_1"), group[1].alias("Group_2"),
+            F.inline(F.array(*[F.struct(F.lit(v).alias("Measure"), F.col(v).cast("double").alias("Value"))
+                               for v in values]))))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+#: What the diagnostics need of the published marts.
+PUBLISHED_COLUMNS = {
+    "bridge_mart": ("Product_ID", "Store_ID", "YearMonth", "Category", "Store_Type", "Units_Sold_Month",
+                    "Units_Replenished_Month"),
+    "supplier_scorecard": ("Supplier_ID", "Year", "Supplier_Category", "Region", "Reliability_Score", "PO_Lines_Count",
+                           "PO_LT_Planned_Avg", "PO_LT_Actual_Avg", "PO_FillRate_Year", "PO_Pct_Late",
+                           "Payment_Delay_Days_Avg", "Invoices_Pct_Late")}
+
 def demand_supply_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.demand_supply_by_category(build_bridge(star(spark, folder)))
+    return write_summary(spark, folder, "demand_supply_by_category", diagnostics.demand_supply_by_category(build_bridge(star(spark, folder))))
 
 
 def demand_supply_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.demand_supply_by_store_type(build_bridge(star(spark, folder)))
+    return write_summary(spark, folder, "demand_supply_by_store_type", diagnostics.demand_supply_by_store_type(build_bridge(star(spark, folder))))
 
 
 def demand_supply_abcxyz(spark: SparkSession, folder: str) -> DataFrame:
     bridge = build_bridge(star(spark, folder), ("ABC_Class", "XYZ_Class"))
-    return diagnostics.demand_supply_abcxyz(bridge)
+    return write_summary(spark, folder, "demand_supply_abcxyz", diagnostics.demand_supply_abcxyz(bridge))
 
 
 def with_product_classes(bridge: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -199,27 +255,27 @@ def with_product_classes(bridge: DataFrame, dim_product: DataFrame) -> DataFrame
 
 
 def demand_supply_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.demand_supply_heatmap(build_bridge(star(spark, folder)))
+    return write_summary(spark, folder, "demand_supply_heatmap", diagnostics.demand_supply_heatmap(build_bridge(star(spark, folder))))
 
 
 def supplier_overall_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.supplier_overall_summary(build_scorecard(star(spark, folder)))
+    return write_summary(spark, folder, "supplier_overall_summary", diagnostics.supplier_overall_summary(build_scorecard(star(spark, folder))))
 
 
 def supplier_overall_extra_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.supplier_overall_extra_kpi(build_scorecard(star(spark, folder)))
+    return write_summary(spark, folder, "supplier_overall_extra_kpi", diagnostics.supplier_overall_extra_kpi(build_scorecard(star(spark, folder))))
 
 
 def supplier_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.supplier_by_region(build_scorecard(star(spark, folder)))
+    return write_summary(spark, folder, "supplier_by_region", diagnostics.supplier_by_region(build_scorecard(star(spark, folder))))
 
 
 def supplier_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.supplier_by_category(build_scorecard(star(spark, folder)))
+    return write_summary(spark, folder, "supplier_by_category", diagnostics.supplier_by_category(build_scorecard(star(spark, folder))))
 
 
 def supplier_by_reliability_band(spark: SparkSession, folder: str) -> DataFrame:
-    return diagnostics.supplier_by_reliability_band(build_scorecard(star(spark, folder)))
+    return write_summary(spark, folder, "supplier_by_reliability_band", diagnostics.supplier_by_reliability_band(build_scorecard(star(spark, folder))))
 
 
 def describe_po_lead_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,6 +320,24 @@ def coverage_bands(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.coverage_bands(positions(star(spark, folder)))
 
 
+def coverage_bands_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage bands of active positions per store type."""
+    s = star(spark, folder)
+    return kpis.coverage_bands_by_store_type(positions(s), s["dim_store"])
+
+
+def supplier_payment_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment delay and late invoices per month."""
+    s = star(spark, folder)
+    return kpis.payment_delay_trend(s["fact_supplier_invoices"], s.calendar)
+
+
+def po_lead_time_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each supplier's lead time against plan changes from quarter to quarter."""
+    s = star(spark, folder)
+    return kpis.lead_time_drift(s["fact_purchase_orders"], s.calendar)
+
+
 def inventory_trend(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.inventory_trend(positions(star(spark, folder)))
 
@@ -325,7 +399,9 @@ def transit_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sla_breach_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.sla_breach(classified(star(spark, folder)))
+    s = star(spark, folder)
+    resolved, _ = marts.resolve_logistics_roles(s["fact_logistics_events"])
+    return kpis.sla_breach(attach_calendar(resolved, s.calendar, "date_id_event", {"YearMonth": "YearMonth"}))
 
 
 def destination_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -367,50 +443,75 @@ def grain_subjects(s: Star, bridge: DataFrame, inventory: DataFrame, rebuild: Da
 
 
 def quality_report(s: Star, bridge: DataFrame, scorecard: DataFrame, lanes: DataFrame,
-                   inventory: DataFrame, rebuild: DataFrame | None = None) -> DataFrame:
+                   inventory: DataFrame, rebuild: DataFrame, checks_dir: str) -> DataFrame:
     """Every check over the given marts and the raw tables, as one report.
 
-    ``rebuild`` is the independent bridge rebuild; pass a written copy to
-    compute it once for the three checks that use it.
+    Each check runs and is written on its own, so one that can't run never stops
+    the others: missing columns give a SKIP row, any other error a FAIL row, with
+    the message among the examples.  ``rebuild`` is the independent bridge rebuild.
     """
-    rebuild = rebuild if rebuild is not None else build_rebuild(s)
-    po_audit, inv_audit = quality.scorecard_audit(s["fact_purchase_orders"], s["fact_supplier_invoices"],
-                                                  s.calendar)
-    reports = [
-        quality.check_foreign_keys(s.tables),
-        quality.check_po_linkage(s["fact_supplier_invoices"], s["fact_purchase_orders"]),
-        quality.check_grain(grain_subjects(s, bridge, inventory, rebuild)),
-        quality.check_row_count(s["fact_inventory_snapshot"], inventory),
-        quality.check_stock_balance(inventory),
-        quality.check_key_coverage(bridge, rebuild),
-        quality.reconcile_bridge(bridge, rebuild),
-        quality.reconcile_scorecard(scorecard, po_audit, inv_audit),
-        quality.reconcile_dc_flows(lanes, quality.lanes_audit(classified(s))),
+    checks: list[tuple[str, str, Callable[[], DataFrame]]] = [
+        ("keys", "foreign_keys", lambda: quality.check_foreign_keys(s.tables)),
+        ("keys", "po_linkage",
+         lambda: quality.check_po_linkage(s["fact_supplier_invoices"], s["fact_purchase_orders"])),
+        ("grain", "grain", lambda: quality.check_grain(grain_subjects(s, bridge, inventory, rebuild))),
+        ("inventory", "row_count", lambda: quality.check_row_count(s["fact_inventory_snapshot"], inventory)),
+        ("inventory", "stock_balance", lambda: quality.check_stock_balance(inventory)),
+        ("bridge", "key_coverage", lambda: quality.check_key_coverage(bridge, rebuild)),
+        ("bridge", "metric_diff", lambda: quality.reconcile_bridge(bridge, rebuild)),
+        ("scorecard", "metric_diff", lambda: quality.reconcile_scorecard(
+            scorecard, *quality.scorecard_audit(s["fact_purchase_orders"], s["fact_supplier_invoices"], s.calendar))),
+        ("dc_flows", "metric_diff", lambda: quality.reconcile_dc_flows(lanes, quality.lanes_audit(classified(s)))),
     ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
+    out = None
+    for stage, check, run in checks:
+        path = f"{checks_dir}/{stage}_{check}"
+        try:
+            part = write_table(run(), path)
+        except (PySparkException, MissingColumnsError) as error:
+            absent = isinstance(error, MissingColumnsError) or "UNRESOLVED_COLUMN" in (error.getCondition() or "")
+            row = (stage, check, stage, None, None, None, 0, SKIP if absent else FAIL, [str(error)[:300]])
+            part = write_table(fixed_report(s.spark, [row]), path)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
+MART_JOBS = ("bridge_mart", "supplier_scorecard", "dc_flows_mart", "inventory_mart")
+
+
 def run_quality_suite(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
     """Build and write the four marts, check them, write the report and
     return it with the verdict (pass only without FAIL rows)."""
     s = star(spark, folder)
     out = lambda name: output_dir(spark, folder, "quality", name)
-    for job in ("bridge_mart", "supplier_scorecard", "dc_flows_mart", "inventory_mart"):
+    for job in MART_JOBS:
         check_job_inputs(job, s.tables)
     # The suite's copies of the marts only cut lineage for the checks, so
     # they are written flat; the published marts are partitioned by month.
-    bridge = write_table(build_bridge(s), out("bridge_mart"))
-    scorecard = write_table(build_scorecard(s), out("supplier_scorecard"))
-    lanes = write_table(build_lanes(s), out("dc_flows_mart"))
-    inventory = write_table(build_inventory(s), out("inventory_mart"))
+    for name, build in zip(MART_JOBS, (build_bridge, build_scorecard, build_lanes, build_inventory)):
+        write_table(build(s), out(name))
+    return audit_published(spark, folder, output_dir(spark, folder, "quality"))
+
+
+def audit_published(spark: SparkSession, folder: str, published: str) -> tuple[DataFrame, bool]:
+    """Check the four marts in the folder ``published`` against the current raw facts.
+
+    The marts are only read.  Writes the report and returns it with the verdict.
+    """
+    s = star(spark, folder)
+    bridge, scorecard, lanes, inventory = (_read_mart(spark, f"{published}/{name}") for name in MART_JOBS)
+    out = lambda name: output_dir(spark, folder, "audit", name)
     rebuild = write_table(build_rebuild(s), out("bridge_rebuild"))
-    report = write_table(quality_report(s, bridge, scorecard, lanes, inventory, rebuild), out("report"))
+    report = write_table(quality_report(s, bridge, scorecard, lanes, inventory, rebuild, out("checks")), out("report"))
     return report, verdict(report)
 
 
+def _read_mart(spark: SparkSession, path: str) -> DataFrame:
+    """A written mart; its month partition stays text."""
+    mart = spark.read.parquet(path)
+    return mart.withColumn("YearMonth", F.col("YearMonth").cast("string")) if "YearMonth" in mart.columns else mart
+
+
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     report, _ = run_quality_suite(spark, folder)
     return report
@@ -521,21 +622,14 @@ def marts_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     check_job_inputs("inventory_mart", s.tables)
     inventory = keep("inventory_mart", build_inventory(s), ["YearMonth"])
 
-    keep("demand_supply_by_category", diagnostics.demand_supply_by_category(bridge))
-    keep("demand_supply_by_store_type", diagnostics.demand_supply_by_store_type(bridge))
-    keep("demand_supply_abcxyz", diagnostics.demand_supply_abcxyz(with_product_classes(bridge, s["dim_product"])))
-    keep("demand_supply_heatmap", diagnostics.demand_supply_heatmap(bridge))
-    keep("supplier_overall_summary", diagnostics.supplier_overall_summary(scorecard))
-    keep("supplier_overall_extra_kpi", diagnostics.supplier_overall_extra_kpi(scorecard))
-    keep("supplier_by_region", diagnostics.supplier_by_region(scorecard))
-    keep("supplier_by_category", diagnostics.supplier_by_category(scorecard))
-    keep("supplier_by_reliability_band", diagnostics.supplier_by_reliability_band(scorecard))
+    for name, summary in build_summaries(bridge, scorecard, s["dim_product"]).items():
+        keep(name, summary)
 
     rebuild = write_table(build_rebuild(s), out("bridge_rebuild"))
-    report = keep("quality_suite", quality_report(s, bridge, scorecard, lanes, inventory, rebuild))
+    report = keep("quality_suite", quality_report(s, bridge, scorecard, lanes, inventory, rebuild, out("checks")))
     passed = verdict(report)
     rows = [(name, df.count(), passed) for name, df in written]
-    return spark.createDataFrame(rows, RUN_OUTPUT_SCHEMA)
+    return write_table(spark.createDataFrame(rows, RUN_OUTPUT_SCHEMA), out("verdict"))
 
 
 def inventory_positions(spark: SparkSession, folder: str) -> DataFrame:

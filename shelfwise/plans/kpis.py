@@ -27,7 +27,7 @@ from shelfwise.functions.expressions import (is_true, nan_to_null, ratio_double,
                                              sum0)
 from shelfwise.operators.lookups import attach_calendar
 from shelfwise.operators.ranking import running_share
-from shelfwise.plans.marts import po_lines_with_year
+from shelfwise.plans.marts import invoice_lines_with_delay, po_lines_with_year
 
 LOW_COVERAGE_DAYS = 30.0
 OVERSTOCK_DAYS = 180.0
@@ -94,8 +94,7 @@ def zero_stock_by_category(positions: DataFrame, dim_product: DataFrame, year: i
             .withColumn("Zero_Stock_Share", ratio_double("Zero_Stock_Positions", "Active_Positions")))
 
 
-def coverage_bands(positions: DataFrame) -> DataFrame:
-    """Active positions and their stock in the bands zero, <30, 30-180, >180."""
+def _coverage_band_totals(positions: DataFrame, *by: str) -> DataFrame:
     stock_pos = is_true(F.col("Stock") > 0)
     no_sales = F.col("Sold").isNull() | (F.col("Sold") == 0)
     band = (F.when(~stock_pos, F.lit("zero"))
@@ -103,14 +102,61 @@ def coverage_bands(positions: DataFrame) -> DataFrame:
             .when(is_true(F.col("Coverage") < LOW_COVERAGE_DAYS), F.lit("<30"))
             .otherwise(F.lit("30-180")))
     g = (positions.where("Active").withColumn("Coverage_Band", band)
-         .groupBy("Coverage_Band")
+         .groupBy(*by, "Coverage_Band")
          .agg(F.count(F.lit(1)).alias("Positions"),
               sum0(F.when(stock_pos, F.col("Stock"))).cast("double").alias("Stock_Units")))
-    # At most four rows, so a whole-table window costs nothing.
-    total = F.sum("Positions").over(Window.partitionBy())
+    # At most four rows per group, so the window costs nothing.
+    total = F.sum("Positions").over(Window.partitionBy(*by))
     return g.withColumn("Share", ratio_double(F.col("Positions"), total))
 
 
+def coverage_bands(positions: DataFrame) -> DataFrame:
+    """Active positions and their stock in the bands zero, <30, 30-180, >180."""
+    return _coverage_band_totals(positions)
+
+
+def coverage_bands_by_store_type(positions: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Coverage bands per store type; positions of unknown stores have type null."""
+    types = dim_store.select(F.col("Store_ID").alias("__sid"), "Store_Type")
+    typed = positions.join(types, F.col("Store_ID") == F.col("__sid"), "left")
+    return _coverage_band_totals(typed, "Store_Type")
+
+
+def payment_delay_trend(fact_invoices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean payment delay and late invoices per invoice month.
+
+    Lines are first combined per invoice, so distinct invoices are counted
+    without a second pass over the lines.
+    """
+    lines = attach_calendar(invoice_lines_with_delay(fact_invoices, calendar), calendar, "Date_ID_Invoice",
+                            {"YearMonth": "YearMonth"})
+    invoices = lines.groupBy("YearMonth", "Invoice_ID").agg(
+        F.count("Delay_Days").alias("__paid"), F.sum("Delay_Days").alias("__days"),
+        F.count_if(F.col("Delay_Days") > 0).alias("__late"))
+    months = invoices.groupBy("YearMonth").agg(
+        F.count("Invoice_ID").alias("Invoices"), F.sum("__paid").alias("Paid_Lines"), F.sum("__days").alias("__days"),
+        F.count_if((F.col("__late") > 0) & F.col("Invoice_ID").isNotNull()).alias("Late_Invoices"),
+        F.sum("__late").alias("__late"))
+    return months.select("YearMonth", "Invoices", "Paid_Lines",
+                         ratio_double("__days", "Paid_Lines").alias("Payment_Delay_Days_Avg"), "Late_Invoices",
+                         ratio_double("Late_Invoices", "Invoices").alias("Late_Invoice_Share"),
+                         ratio_double("__late", "Invoices").alias("Invoices_Pct_Late"))
+
+
+def lead_time_drift(fact_pos: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Mean actual minus planned lead time per supplier and quarter, with its change
+    since the supplier's last quarter; the unknown quarter stands apart."""
+    dated = attach_calendar(fact_pos, calendar, "Date_ID_PO", {"__year": "Year", "__month": "MonthNumber"})
+    delay = nan_to_null("Lead_Time_Days_Actual") - nan_to_null("Lead_Time_Days_Planned")
+    quarter = F.concat(F.col("__year").cast("string"), F.lit("Q"), F.ceil(F.col("__month") / 3).cast("string"))
+    rows = (dated.select("Supplier_ID", quarter.alias("Quarter"), delay.alias("__delay")).where("__delay is not null")
+            .groupBy("Supplier_ID", "Quarter")
+            .agg(F.count(F.lit(1)).alias("PO_Lines"), F.avg("__delay").cast("double").alias("Delay_Days_Avg")))
+    earlier = F.lag("Delay_Days_Avg").over(
+        Window.partitionBy("Supplier_ID", F.col("Quarter").isNull()).orderBy("Quarter"))
+    return rows.withColumn("Delay_Change", F.when(F.col("Quarter").isNotNull(), F.col("Delay_Days_Avg") - earlier))
+
+
 def inventory_trend(positions: DataFrame) -> DataFrame:
     return positions.groupBy("YearMonth").agg(F.count(F.lit(1)).alias("Positions"),
                                               sum0("Stock").cast("double").alias("Stock_End_Total"))

@@ -132,6 +132,9 @@ def _missing_po_pairs(fact_invoices: DataFrame, fact_pos: DataFrame) -> DataFram
 
 
 def check_po_linkage(fact_invoices: DataFrame, fact_pos: DataFrame) -> DataFrame:
+    if not {"PO_ID", "PO_Line_ID"} <= set(fact_invoices.columns) & set(fact_pos.columns):
+        return fixed_report(fact_pos.sparkSession, [("keys", "po_linkage", "fact_supplier_invoices.(PO_ID, PO_Line_ID)",
+                                                     None, None, None, 0, SKIP, [])])
     pairs = _missing_po_pairs(fact_invoices, fact_pos).withColumn(
         "subject", F.lit("fact_supplier_invoices.(PO_ID, PO_Line_ID)"))
     counts = pairs.groupBy("subject").agg(F.count(F.lit(1)).alias("n_total"), F.count_if("Missing").alias("n_bad"))
@@ -298,11 +301,23 @@ def _metric_report(stage: str, flags: DataFrame, keys: Sequence[str], subjects:
     return build_report(stage, "metric_diff", counts, examples, subjects=subjects)
 
 
+def _with_skipped(report: DataFrame, stage: str, prefix: str, expected: Sequence[str], done: Sequence[str]) -> DataFrame:
+    """Adds a SKIP row for each measure that one of the two sides lacks."""
+    rows = [(stage, "metric_diff", f"{prefix}{m}", None, None, None, 0, SKIP, []) for m in expected if m not in done]
+    return _union([report, fixed_report(report.sparkSession, rows)]) if rows else report
+
+
+def _given(fact: DataFrame, columns: dict[str, tuple[str, Column]]) -> list[Column]:
+    """The aggregates whose source column the table has."""
+    return [make.alias(name) for name, (source, make) in columns.items() if source in fact.columns]
+
+
 def reconcile_bridge(bridge: DataFrame, rebuild: DataFrame, tol: float = TOLERANCE) -> DataFrame:
     present = [m for m in BRIDGE_COMPARED if m in bridge.columns and m in rebuild.columns]
     matched = _match_sides(bridge, rebuild, GRAIN, present)
-    return _metric_report("bridge", _metric_flags(matched, GRAIN, present, "bridge:", tol), GRAIN,
-                          [f"bridge:{m}" for m in present])
+    report = _metric_report("bridge", _metric_flags(matched, GRAIN, present, "bridge:", tol), GRAIN,
+                            [f"bridge:{m}" for m in present])
+    return _with_skipped(report, "bridge", "bridge:", BRIDGE_COMPARED, present)
 
 
 def check_key_coverage(bridge: DataFrame, rebuild: DataFrame) -> DataFrame:
@@ -334,19 +349,20 @@ def scorecard_audit(fact_pos: DataFrame, fact_invoices: DataFrame, calendar: Dat
     """PO and invoice aggregates under the audit definitions: line counts,
     the PO-level late flag, and the stored payment delay and late flag."""
     po = marts.po_lines_with_year(fact_pos, calendar)
-    po_a = po.groupBy("Supplier_ID", "Year").agg(
-        F.count("PO_Line_ID").alias("PO_Lines_Count"),
-        sum0(nan_to_null("Order_Qty")).alias("PO_Units_Ordered_Year"),
-        sum0(nan_to_null("Received_Qty")).alias("PO_Units_Received_Year"),
-        F.avg(nan_to_null("Lead_Time_Days_Planned")).alias("PO_LT_Planned_Avg"),
-        F.avg(nan_to_null("Lead_Time_Days_Actual")).alias("PO_LT_Actual_Avg"),
-        F.sum(truthy_flag("Is_Late_PO")).alias("PO_Late_Count"))
+    mean = lambda c: F.avg(nan_to_null(c))
+    po_a = po.groupBy("Supplier_ID", "Year").agg(*_given(fact_pos, {
+        "PO_Lines_Count": ("PO_Line_ID", F.count("PO_Line_ID")),
+        "PO_Units_Ordered_Year": ("Order_Qty", sum0(nan_to_null("Order_Qty"))),
+        "PO_Units_Received_Year": ("Received_Qty", sum0(nan_to_null("Received_Qty"))),
+        "PO_LT_Planned_Avg": ("Lead_Time_Days_Planned", mean("Lead_Time_Days_Planned")),
+        "PO_LT_Actual_Avg": ("Lead_Time_Days_Actual", mean("Lead_Time_Days_Actual")),
+        "PO_Late_Count": ("Is_Late_PO", F.sum(truthy_flag("Is_Late_PO")))}))
     inv = marts.invoice_lines_with_delay(fact_invoices, calendar)
-    inv_a = inv.groupBy("Supplier_ID", "Year").agg(
-        F.countDistinct("Invoice_ID").alias("Invoices_Count"),
-        sum0("Invoiced_Amount").alias("Invoiced_Amount_Year"),
-        F.avg(nan_to_null("Payment_Delay_Days")).alias("Payment_Delay_Days_Avg"),
-        F.sum(truthy_flag("Is_Invoice_Late")).alias("Invoices_Late_Count"))
+    inv_a = inv.groupBy("Supplier_ID", "Year").agg(*_given(fact_invoices, {
+        "Invoices_Count": ("Invoice_ID", F.countDistinct("Invoice_ID")),
+        "Invoiced_Amount_Year": ("Invoiced_Amount", sum0("Invoiced_Amount")),
+        "Payment_Delay_Days_Avg": ("Payment_Delay_Days", mean("Payment_Delay_Days")),
+        "Invoices_Late_Count": ("Is_Invoice_Late", F.sum(truthy_flag("Is_Invoice_Late")))}))
     return po_a, inv_a
 
 
@@ -358,12 +374,13 @@ def _lookup(rows: DataFrame, audit: DataFrame, keys: Sequence[str], measures: Se
 def reconcile_scorecard(scorecard: DataFrame, po_audit: DataFrame, invoice_audit: DataFrame,
                         tol: float = TOLERANCE) -> DataFrame:
     keys = ["Supplier_ID", "Year"]
-    po_m = [m for m in SCORECARD_COMPARED if m in po_audit.columns]
-    inv_m = [m for m in SCORECARD_COMPARED if m in invoice_audit.columns]
+    po_m = [m for m in SCORECARD_COMPARED if m in po_audit.columns and m in scorecard.columns]
+    inv_m = [m for m in SCORECARD_COMPARED if m in invoice_audit.columns and m in scorecard.columns]
     rows = scorecard.select(*keys, *[F.col(m).alias(f"m_{m}") for m in po_m + inv_m])
     rows = _lookup(_lookup(rows, po_audit, keys, po_m), invoice_audit, keys, inv_m)
-    return _metric_report("scorecard", _metric_flags(rows, keys, po_m + inv_m, "supplier:", tol), keys,
-                          [f"supplier:{m}" for m in po_m + inv_m])
+    report = _metric_report("scorecard", _metric_flags(rows, keys, po_m + inv_m, "supplier:", tol), keys,
+                            [f"supplier:{m}" for m in po_m + inv_m])
+    return _with_skipped(report, "scorecard", "supplier:", SCORECARD_COMPARED, po_m + inv_m)
 
 
 # --------------------------------------------------------------------------
@@ -385,8 +402,9 @@ def reconcile_dc_flows(lanes: DataFrame, audit: DataFrame, tol: float = TOLERANC
     measures = [m for m in DC_COMPARED if m in lanes.columns and m in audit.columns]
     rows = lanes.select(*keys, *[F.col(m).alias(f"m_{m}") for m in measures])
     rows = _lookup(rows, audit, keys, measures)
-    return _metric_report("dc_flows", _metric_flags(rows, keys, measures, "dc:", tol), keys,
-                          [f"dc:{m}" for m in measures])
+    report = _metric_report("dc_flows", _metric_flags(rows, keys, measures, "dc:", tol), keys,
+                            [f"dc:{m}" for m in measures])
+    return _with_skipped(report, "dc_flows", "dc:", DC_COMPARED, measures)
 
 
 # --------------------------------------------------------------------------

@@ -63,7 +63,7 @@ def build_session(app_name: str = "shelfwise", master: str | None = None,
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for this library's outputs and lineage cuts.
+    """Folder for this application's intermediate tables and lineage cuts.
 
     It lives in the shared folder the cluster names in
     ``spark.checkpoint.dir``.  When that is unset and the session runs in
@@ -85,3 +85,20 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
                 "by all executors before running shelfwise jobs")
         base = sc.getCheckpointDir()
     return "/".join([base.rstrip("/"), "shelfwise", *parts])
+
+
+OUTPUT_SETTING = "spark.shelfwise.output.dir"
+
+
+def outputs_dir(spark: SparkSession, *parts: str) -> str:
+    """Folder for published tables, the same for every application.
+
+    It is the one that the session setting ``spark.shelfwise.output.dir`` names,
+    or else ``shelfwise-outputs`` in the shared checkpoint folder.  Spark gives each
+    application a folder of its own in there; published tables lie beside those.
+    """
+    base = spark.conf.get(OUTPUT_SETTING, None)
+    if not base:
+        application = work_dir(spark).rsplit("/", 1)[0]
+        base = application.rsplit("/", 1)[0] + "/shelfwise-outputs"
+    return "/".join([base.rstrip("/"), *parts])

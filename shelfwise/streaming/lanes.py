@@ -19,13 +19,14 @@ again, which makes the sink idempotent.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfwise.functions.expressions import ratio_double
 from shelfwise.operators.lookups import attach_calendar
@@ -33,6 +34,9 @@ from shelfwise.plans import marts
 from shelfwise.session import work_dir
 
 
+BATCH = StructType([StructField("id", LongType())])
+
+
 def lane_aggregation(events: DataFrame, calendar: DataFrame, roles: DataFrame) -> DataFrame:
     """Streaming (or batch) lane aggregation of a raw logistics feed."""
     resolved, present = marts.resolve_logistics_roles(events)
@@ -56,18 +60,21 @@ def with_sla_share(counts: DataFrame) -> DataFrame:
 def _read_existing(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], month: str = "YearMonth",
-                  batch_id: int | None = None) -> None:
+                  batch_id: int | None = None, query_id: str = "batch") -> None:
     """Merge ``updates`` (full rows, unique on ``keys``) into the table at
     ``path``, partitioned by ``month``; only touched months are rewritten.
 
     With a ``batch_id`` the merged months are first written to
-    ``<path>/_staging/batch=<id>`` followed by a completion marker, and the
-    table's months are then replaced from that copy.  If the process dies
+    ``<path>/_staging/<query_id>``, over those of the query's last batch, followed by
+    a marker that holds the batch number, and the table's months are then replaced
+    from that copy.  A query with a new checkpoint has an ID, and so a copy, of its own.  If the process dies
     while the months are being replaced, the replayed batch finds the
     completed copy and applies it again instead of merging with a
     half-replaced table, so no lane is lost.  Folders starting with ``_``
@@ -75,9 +82,9 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], month: str
     """
     spark = updates.sparkSession
     schema = updates.schema
-    staged = f"{path}/_staging/batch={batch_id}" if batch_id is not None else None
-    merged = _read_existing(spark, staged + "_done", schema) if staged else None
-    if merged is not None:
+    staged = f"{path}/_staging/{query_id}" if batch_id is not None else None
+    marker = _read_existing(spark, f"{staged}_done", BATCH) if staged else None
+    if marker is not None and marker.where(F.col("id") == batch_id).count():
         merged = _read_existing(spark, staged, schema)
     else:
         updates = updates.persist()
@@ -95,7 +102,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], month: str
                 merged = kept.unionByName(updates)
             if staged:
                 merged.write.mode("overwrite").parquet(staged)
-                spark.range(1).write.mode("overwrite").parquet(staged + "_done")
+                spark.range(batch_id, batch_id + 1).coalesce(1).write.mode("overwrite").parquet(f"{staged}_done")
                 merged = _read_existing(spark, staged, schema)
             else:
                 # Without a batch id the merge is materialised in the shared
@@ -104,17 +111,21 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], month: str
                 merged = merged.checkpoint(eager=True)
         finally:
             updates.unpersist()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", month).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(month).parquet(path))
 
 
 def _start(agg: DataFrame, sink, checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
+    """Starts the query; ``sink`` also gets the ID that its checkpoint keeps."""
+    query_id: Future[str] = Future()
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
+              .foreachBatch(lambda df, batch: sink(df, batch, query_id.result())))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
-    return writer.start()
+    query = writer.start()
+    query_id.set_result(query.id)
+    return query
 
 
 def read_feed(spark: SparkSession, source: str, schema: StructType,
@@ -131,7 +142,8 @@ def start_lane_mart_stream(spark: SparkSession, source: str, schema: StructType,
                            processing_time: str | None = None) -> StreamingQuery:
     """Maintain the lane mart at ``mart_path`` from Parquet files landing in ``source``."""
     agg = lane_aggregation(read_feed(spark, source, schema, max_files_per_trigger), calendar, roles)
-    return _start(agg, lambda df, batch: upsert_by_key(df, mart_path, marts.LANE_KEYS, batch_id=batch),
+    return _start(agg, lambda df, batch, query: upsert_by_key(df, mart_path, marts.LANE_KEYS, batch_id=batch,
+                                                             query_id=query),
                   checkpoint, available_now, processing_time)
 
 
@@ -140,8 +152,8 @@ def start_sla_stream(spark: SparkSession, source: str, schema: StructType, calen
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Maintain the monthly SLA breach share at ``table_path``."""
     agg = sla_aggregation(read_feed(spark, source, schema, max_files_per_trigger), calendar)
-    return _start(agg, lambda df, batch: upsert_by_key(with_sla_share(df), table_path, ["YearMonth"],
-                                                      batch_id=batch),
+    return _start(agg, lambda df, batch, query: upsert_by_key(with_sla_share(df), table_path, ["YearMonth"],
+                                                             batch_id=batch, query_id=query),
                   checkpoint, available_now, processing_time)
 
 

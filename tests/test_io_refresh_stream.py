@@ -166,3 +166,34 @@ def test_bounded_broadcast_hints_only_small_sides(spark, capsys):
     assert "ResolvedHint (strategy=broadcast)" in capsys.readouterr().out
     bounded_broadcast(big, max_rows=10).explain(mode="extended")
     assert "strategy=broadcast" not in capsys.readouterr().out
+
+
+def test_a_second_query_on_the_same_table_loses_nothing(spark, tmp_path):
+    # Rows made up for the test: a new checkpoint starts again at batch 0.
+    path, schema = str(tmp_path / "t"), "YearMonth string, k long, v double"
+    lanes.upsert_by_key(spark.createDataFrame([("202401", 1, 1.0)], schema), path, ["k"], batch_id=0, query_id="a")
+    lanes.upsert_by_key(spark.createDataFrame([("202401", 1, 5.0), ("202402", 2, 2.0)], schema), path, ["k"],
+                        batch_id=0, query_id="b")
+    got = sorted((r.k, r.v) for r in spark.read.schema("k long, v double, YearMonth string").parquet(path).collect())
+    assert got == [(1, 5.0), (2, 2.0)]
+    assert sorted(p.name for p in (tmp_path / "t" / "_staging").iterdir()) == ["a", "a_done", "b", "b_done"]
+
+
+def test_published_tables_have_one_place_for_all_applications(spark, tmp_path):
+    from shelfwise.session import OUTPUT_SETTING, outputs_dir, work_dir
+
+    application = work_dir(spark).rsplit("/", 2)[1]
+    assert application not in outputs_dir(spark, "x")
+    spark.conf.set(OUTPUT_SETTING, str(tmp_path))
+    try:
+        assert outputs_dir(spark, "x") == f"{tmp_path}/x"
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+
+
+def test_month_filter_reaches_the_scan(spark):
+    from shelfwise.plans.refresh import _dates_within
+
+    days = [(d,) for d in (20231231, 20240101, 20240229, 20240301, 20241231, 20250101, 20250201)]
+    kept = spark.createDataFrame(days, "d long").where(_dates_within("d", ["202401", "202402", "202412", "202501"]))
+    assert [r.d for r in kept.collect()] == [20240101, 20240229, 20241231, 20250101]

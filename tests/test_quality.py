@@ -28,7 +28,7 @@ CLEAN = dict(
 def suite(spark, folder):
     s = jobs.star(spark, folder)
     report = jobs.quality_report(s, jobs.build_bridge(s), jobs.build_scorecard(s), jobs.build_lanes(s),
-                                 jobs.build_inventory(s))
+                                 jobs.build_inventory(s), jobs.build_rebuild(s), f"{folder}/checks")
     return {(r.check, r.subject): r for r in report.collect()}, verdict(report)
 
 
@@ -90,3 +90,31 @@ def test_invoice_lines_without_po_match_linkage(spark, sf01):
 def test_duplicate_report_bounds(spark, sf01):
     for r in jobs.duplicate_rows_report(spark, sf01).collect():
         assert r.Repeated_Keys >= r.Repeated_Rows >= 0
+
+
+def test_missing_columns_skip_their_checks_alone(spark, tmp_path):
+    folder = write_star(spark, tmp_path, **CLEAN)
+    s = jobs.star(spark, folder)
+    s = s.with_tables(fact_purchase_orders=s["fact_purchase_orders"].drop("Is_Late_PO"),
+                      fact_supplier_invoices=s["fact_supplier_invoices"].drop("PO_Line_ID"))
+    lanes = jobs.build_lanes(s).drop("Damage_Loss_Total")
+    report = jobs.quality_report(s, jobs.build_bridge(s), jobs.build_scorecard(s), lanes,
+                                 jobs.build_inventory(s), jobs.build_rebuild(s), f"{folder}/checks")
+    status = {(r.check, r.subject): r.status for r in report.collect()}
+    assert status[("metric_diff", "supplier:PO_Late_Count")] == "SKIP"
+    assert status[("metric_diff", "dc:Damage_Loss_Total")] == "SKIP"
+    assert status[("po_linkage", "fact_supplier_invoices.(PO_ID, PO_Line_ID)")] == "SKIP"
+    assert status[("metric_diff", "bridge:Units_Sold_Month")] == "PASS"
+    assert status[("metric_diff", "supplier:PO_Lines_Count")] == "PASS"
+
+
+def test_an_altered_published_mart_fails_the_audit(spark, tmp_path):
+    folder = write_star(spark, tmp_path / "tables", **CLEAN)
+    s, published = jobs.star(spark, folder), str(tmp_path / "published")
+    altered = jobs.build_bridge(s).withColumn("Units_Sold_Month", F.col("Units_Sold_Month") + 1)
+    for name, mart in (("bridge_mart", altered), ("supplier_scorecard", jobs.build_scorecard(s)),
+                       ("dc_flows_mart", jobs.build_lanes(s)), ("inventory_mart", jobs.build_inventory(s))):
+        mart.write.parquet(f"{published}/{name}")
+    report, passed = jobs.audit_published(spark, folder, published)
+    assert not passed
+    assert [r.subject for r in report.where("status = 'FAIL'").collect()] == ["bridge:Units_Sold_Month"]

@@ -4,10 +4,11 @@ approximate queries against brute force (rows made up for the test)."""
 import math
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.ranking import running_share
+from shelfwise.operators.ranking import exact_quantiles, running_share, running_totals
 from shelfwise.plans import diagnostics, jobs
 
 
@@ -88,3 +89,23 @@ def test_exact_quantiles_match_brute_force(spark):
         values = [v for k, v in rows if k == g and v is not None]
         for i, q in enumerate(qs):
             assert math.isclose(got[g][f"q{i}"], _linear_quantile(values, q), rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_and_quartiles_hold_for_many_distinct_values(spark, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        values = spark.range(1_000_000).select((F.col("id") % 3).alias("g"), "id",
+                                               F.pmod(F.xxhash64("id"), F.lit(10 ** 12)).cast("double").alias("v"))
+        got = exact_quantiles(values, ["g"], "v", [0.25, 0.5, 0.75]).orderBy("g").collect()
+        exact = values.groupBy("g").agg(F.expr("percentile(v, array(0.25, 0.5, 0.75))").alias("q")).orderBy("g").collect()
+        for a, b in zip(got, exact, strict=True):
+            assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[1:], b.q, strict=True))
+        order = [F.col("v").asc(), F.col("id").asc()]
+        ranked = running_totals(values, "g", order, "v")
+        plain = F.row_number().over(Window.partitionBy("g").orderBy(*order))
+        assert ranked.count() == 1_000_000
+        assert ranked.select("__rank", plain.alias("plain")).where("__rank <> plain").count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)

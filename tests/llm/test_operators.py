@@ -183,7 +183,7 @@ def test_random_field_learns_from_examples():
 
 
 def test_personal_data_rules(spark):
-    text = "é a.b@c.de, 1.2.3.4 300.1.1.1 4111 1111 1111 1111 4111111111111112 +1 (212) 555-0188 call (499) 555-0102 now"
+    text = "é a.b@c.de, 1.2.3.4 300.1.1.1, card 4111 1111 1111 1111, 4111111111111112 or +1 (212) 555-0188 call (499) 555-0102 now"
     spans = pii.find_personal_data(docs(spark, [text]), labelled_examples()).first().spans
     assert [(s.kind, text[s.start:s.end], s.by_rule) for s in spans] == [
         ("email", "a.b@c.de", True), ("ip", "1.2.3.4", True), ("card", "4111 1111 1111 1111", True),

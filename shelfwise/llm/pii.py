@@ -23,9 +23,8 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = ("O", *(f"{part}-{kind}" for kind in KINDS for part in "BI"))
 Span = tuple[str, int, int]
 
-_EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]*", re.A)
 _EMAIL_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
-_IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CLUE = re.compile(r"[0-9@]")  # no span is without one

@@ -27,8 +27,6 @@ from shelfwise.llm.suffix_array import RollingHash, common_prefixes, suffix_arra
 ANCHOR = 64
 BATCH_BYTES = 2_000_000
 SHARD_BYTES = 2_000_000   # text in one suffix array
-CROWDED = 1_000           # different regions of an anchor up to which they share one suffix array
-EDGE = 32                 # windows that a crowded anchor's blocks hold
 PLACE_BITS = np.uint64(24)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import uuid
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -20,11 +21,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    The rows go to the shared checkpoint folder, so a lost executor costs a
-    reread and not a recomputation.  Meant for narrow tables without texts.
+    The rows go to a table in the shared checkpoint folder, so a lost executor costs
+    a reread and not a recomputation.  Meant for narrow tables without texts.  As
+    Parquet they take a fraction of a checkpoint's bytes, and each reader gets
+    only its columns.
     """
-    work_dir(df.sparkSession)  # makes sure that a shared folder is set
-    return df.checkpoint()
+    path = work_dir(df.sparkSession, "settled", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ship_package(df: DataFrame) -> None:

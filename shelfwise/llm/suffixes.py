@@ -10,6 +10,9 @@ region.
 * Regions that are equal as a whole repeat each other, known from their hashes.
 * What is left are different regions of one anchor, such as the edges of a
   passage.  A suffix array per shard finds the windows they share.
+* An anchor with more different regions than a shard holds, such as one at the edge
+  of a passage that a third of all texts quote, is split further by what stands
+  around it, down to single windows that are counted by hash.
 """
 
 from __future__ import annotations
@@ -22,11 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import settle, ship_package
-from shelfwise.llm.suffix_array import RollingHash, common_prefixes, suffix_array
+from shelfwise.llm.suffix_array import BASE, RollingHash, common_prefixes, suffix_array
 
 ANCHOR = 64
 BATCH_BYTES = 2_000_000
 SHARD_BYTES = 2_000_000   # text in one suffix array
+CROWD = 2500              # different regions of one anchor that a suffix array takes
+BLOCK = 16                # neighbouring windows that are ruled out together
 PLACE_BITS = np.uint64(24)
 
 
@@ -147,6 +152,64 @@ def _search_shards(length: int):
     return run
 
 
+def _windows_of(anchors: np.ndarray, texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """The windows of regions in blocks: (region, first window, core) per block, block ends, window hashes.
+
+    Blocks are cut by distance to the anchor, so equal windows of two regions lie in like
+    blocks.  The core is what all windows of such a block have in common, as a hash.
+    """
+    sizes = np.array([len(t) for t in texts])
+    data, firsts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes
+    hashes, region = RollingHash(data), np.repeat(np.arange(len(texts)), sizes)
+    grams = hashes.of(np.arange(len(data) - ANCHOR + 1), ANCHOR).view(np.int64)
+    hits = np.flatnonzero(grams == anchors[region[:len(grams)]])
+    anchor_at = hits[np.unique(region[hits], return_index=True)[1]]  # the leftmost of each region
+    at = np.flatnonzero(np.arange(len(data)) - firsts[region] <= (sizes - length)[region])
+    region = region[at]
+    block = (anchor_at[region] - at) // BLOCK
+    new = np.flatnonzero(np.r_[True, (region[1:] != region[:-1]) | (block[1:] != block[:-1])])
+    region, first, block = region[new], at[new], block[new]
+    core = hashes.of(anchor_at[region] - BLOCK * block, length - BLOCK + 1) ^ block.astype(np.uint64) * BASE
+    return region, first - firsts[region], core.view(np.int64), np.append(new, len(at)), hashes.of(at, length).view(np.int64)
+
+
+def _split_crowds(length: int):
+    """Crowded regions become a row per block of windows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _cut(batches):
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                region, first, core, ends, windows = _windows_of(part.column(0).to_numpy(), part.column(3).to_pylist(), length)
+                starts = part.column(2).to_numpy()[region]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(core), part.column(1).take(pa.array(region)), pa.array(starts), pa.array(starts + first),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(windows))],
+                    ["_core", "_id", "_region", "_first", "_windows"])
+    return run
+
+
+def _recurring(rows: DataFrame, name: str) -> DataFrame:
+    """The rows whose value of ``name`` others have too.
+
+    The values are written first.  So the join shuffles both sides anew, and Spark can
+    split a value that very many rows share.
+    """
+    often = settle(rows.groupBy(name).agg(F.count("*").alias("_n")).filter("_n > 1").select(name))
+    return rows.join(often, name)
+
+
+def _crowded_stretches(texts: DataFrame, length: int) -> DataFrame:
+    """(_id, _from, _to) of the repeated windows of crowded regions."""
+    kind = texts.schema["_id"].dataType.simpleString()
+    blocks = settle(texts.mapInArrow(
+        _split_crowds(length), f"_core long, _id {kind}, _region long, _first long, _windows array<long>"))
+    windows = (_recurring(blocks, "_core").select("_id", "_region", "_first", F.posexplode("_windows").alias("_n", "_window"))
+               .select("_id", "_region", (F.col("_first") + F.col("_n")).alias("_at"), "_window"))
+    # The windows of a region all hold its anchor, so two repeats always touch and the outermost say it all.
+    return _recurring(windows, "_window").groupBy("_id", "_region").agg(
+        F.min("_at").alias("_from"), (F.max("_at") + length).alias("_to")).drop("_region")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with a list of wanted regions become a row per region."""
     for whole in batches:
@@ -181,7 +244,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
+def repeated_stretches(docs: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     """(_id, _from, _to): byte stretches of ``_text`` covered by strings that occur elsewhere too."""
     kind = docs.schema["_id"].dataType.simpleString()
     found = settle(docs.filter(F.octet_length("_text") >= length).mapInArrow(
@@ -194,28 +257,38 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     whole = found.join(kinds.filter("_copies > 1").select("_anchor", "_content"), ["_anchor", "_content"]).select(
         "_id", F.col("_start").alias("_from"), (F.col("_start") + F.col("_size")).alias("_to"))
 
-    wanted = (kinds.filter("_kinds > 1").select("_anchor", "_one.*").groupBy("_id")
-              .agg(F.collect_list(F.struct("_anchor", "_start", "_size")).alias("_wanted")))  # as many as a text has
-    texts = docs.join(wanted, "_id").select("_id", "_text", "_wanted").mapInArrow(
+    def differing(which: str) -> DataFrame:
+        """Texts with a list of those regions whose anchor has others; one region of each content."""
+        wanted = (kinds.filter(which).select("_anchor", "_one.*").groupBy("_id")
+                  .agg(F.collect_list(F.struct("_anchor", "_start", "_size")).alias("_wanted")))  # as many as a text has
+        return docs.join(wanted, "_id").select("_id", "_text", "_wanted")
+
+    texts = differing(f"_kinds between 2 and {crowd}").mapInArrow(
         _cut, f"_anchor long, _id {kind}, _start long, _text binary")
     edges = (texts.repartition("_anchor").sortWithinPartitions("_anchor").select("_anchor", "_id", "_start", "_text")
              .mapInArrow(_search_shards(length), f"_id {kind}, _from long, _to long"))
-    return whole.unionByName(edges)
+    stretches, crowded = whole.unionByName(edges), f"_kinds > {crowd}"
+    if kinds.filter(crowded).isEmpty():
+        return stretches
+    return stretches.unionByName(_crowded_stretches(differing(crowded), length))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text",
+                   crowd: int = CROWD) -> DataFrame:
     """One row per document: ``key``, n_bytes, n_removed, n_spans, kept (binary).
 
     Removes each UTF-8 byte covered by a ``length``-byte string that starts anywhere
     else too, in the same text or another one.  Strings are judged on the input, so
     all copies go, and never reach over the end of a text.  Null texts count as
-    empty.  ``key`` must be unique; a row without one keeps its text.
+    empty.  ``key`` must be unique; a row without one keeps its text.  ``crowd`` is the
+    number of different surroundings of one string that go to one suffix array; it
+    bounds memory and does not change the result.
     """
     ship_package(docs)
     if length < 2 * ANCHOR:
         raise ValueError(f"strings must have {2 * ANCHOR} bytes or more")
     rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    stretches = (repeated_stretches(rows.filter("_id is not null"), length).groupBy("_id")
+    stretches = (repeated_stretches(rows.filter("_id is not null"), length, crowd).groupBy("_id")
                  .agg(F.collect_set(F.struct("_from", "_to")).alias("_stretches")))  # as many as a text has
     kind = rows.schema["_id"].dataType.simpleString()
     return (rows.join(stretches, "_id", "left").select("_id", "_text", "_stretches")

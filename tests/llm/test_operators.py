@@ -167,8 +167,10 @@ def test_repeats_match_brute_force(spark):
     passage, edge = some(500), some(190)
     texts = [some(300) + passage + some(50), passage[20:] + some(400), some(100) + edge, edge + some(10), "z" * 450,
              some(700), None, "", some(20) + passage, passage, passage] + [some(80) + passage + some(80) for _ in range(30)]
-    got = {r.doc_id: bytes(r.kept) for r in suffixes.remove_repeats(docs(spark, texts), 200).collect()}
-    assert [got[i] for i in range(len(texts))] == removed_by_hand(texts, 200)
+    texts += [passage[:220 + i] + some(150) for i in range(12)] + ["ab" * 200, "ab" * 150 + "c" * 90, "y" + "ab" * 120]
+    for crowd in (suffixes.CROWD, 2, 0):  # suffix arrays, both ways, single windows
+        got = {r.doc_id: bytes(r.kept) for r in suffixes.remove_repeats(docs(spark, texts), 200, crowd=crowd).collect()}
+        assert [got[i] for i in range(len(texts))] == removed_by_hand(texts, 200)
 
 
 def test_random_field_learns_from_examples():

@@ -257,20 +257,23 @@ def repeated_stretches(docs: DataFrame, length: int, crowd: int = CROWD) -> Data
     whole = found.join(kinds.filter("_copies > 1").select("_anchor", "_content"), ["_anchor", "_content"]).select(
         "_id", F.col("_start").alias("_from"), (F.col("_start") + F.col("_size")).alias("_to"))
 
-    def differing(which: str) -> DataFrame:
-        """Texts with a list of those regions whose anchor has others; one region of each content."""
-        wanted = (kinds.filter(which).select("_anchor", "_one.*").groupBy("_id")
-                  .agg(F.collect_list(F.struct("_anchor", "_start", "_size")).alias("_wanted")))  # as many as a text has
-        return docs.join(wanted, "_id").select("_id", "_text", "_wanted")
+    def wanted(which: str) -> DataFrame:
+        """Per text, the regions whose anchor has others; one region of each content."""
+        return (kinds.filter(which).select("_anchor", "_one.*").groupBy("_id")
+                .agg(F.collect_list(F.struct("_anchor", "_start", "_size")).alias("_wanted")))  # as many as a text has
 
-    texts = differing(f"_kinds between 2 and {crowd}").mapInArrow(
+    def texts_with(regions: DataFrame) -> DataFrame:
+        return docs.join(regions, "_id").select("_id", "_text", "_wanted")
+
+    texts = texts_with(wanted(f"_kinds between 2 and {crowd}")).mapInArrow(
         _cut, f"_anchor long, _id {kind}, _start long, _text binary")
     edges = (texts.repartition("_anchor").sortWithinPartitions("_anchor").select("_anchor", "_id", "_start", "_text")
              .mapInArrow(_search_shards(length), f"_id {kind}, _from long, _to long"))
     stretches, crowded = whole.unionByName(edges), f"_kinds > {crowd}"
     if kinds.filter(crowded).isEmpty():
         return stretches
-    return stretches.unionByName(_crowded_stretches(differing(crowded), length))
+    # Written first, the list has a known size, and Spark need not shuffle all texts for a short one.
+    return stretches.unionByName(_crowded_stretches(texts_with(settle(wanted(crowded))), length))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text",

@@ -136,8 +136,17 @@ class MergeEncoder:
                 packed[part] = self.merge_long(part)
         for group in filter(None, groups):
             packed.update(zip(group, self.merge_short(group), strict=True))
+        self.confirm(packed)
         return packed
 
+    def confirm(self, packed: dict[str, bytes]) -> None:
+        """Has the library encode the same parts, each behind a letter, which keeps its spaces."""
+        lead = self.library.encode("x")
+        for (part, ids), want in zip(packed.items(), self.library.encode([f"x{part}" for part in packed], num_threads=1),
+                                     strict=True):
+            if want[:len(lead)] != lead or memoryview(ids).cast("I").tolist() != want[len(lead):]:
+                raise ValueError(f"the library encodes {part[:40]!r} otherwise")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text between the begin and end ids, four bytes each."""
         split = [_PARTS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
@@ -164,7 +173,8 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, key: str = "doc
 
     Whole texts are encoded as the sentencepiece library does, with begin and end
     ids, and decoded by the library.  A null text counts as empty.  The library also
-    encodes the first text of every 500 to confirm the ids; a difference is an error.
+    encodes every part that a worker meets for the first time, and the first whole text
+    of every 500; a difference is an error.
     ``model_file`` is read once, here; the default is ``piece_bpe_32k.model`` in
     the folder that TOKENIZER_DIR names.
     """

@@ -2,8 +2,12 @@
 
 Each stage takes (session, documents, folder with the tables) and works on all
 that the stage before has kept.  All but the last return documents with the
-columns they came with.  Documents without a doc_id can't be told apart, so the
-filtering stages keep them.
+columns they came with.
+
+A doc_id should name one document.  Where rows share one, the quality and near-duplicate
+stages keep them all as soon as one of them passes, so no text is lost for another's
+sake.  Of rows that share both doc_id and text, exact deduplication keeps one.  Rows
+without a doc_id can't be told apart: only equal texts among them are reduced to one.
 """
 
 from __future__ import annotations
@@ -14,29 +18,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import exact_dedup, jobs, mixing, quality_rules, simhash
-from shelfwise.llm.common import read_corpus
+from shelfwise.llm.common import lower_ascii, read_corpus, text_or_empty
 from shelfwise.session import work_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _without_failed(docs: DataFrame, verdicts: DataFrame, passed: str) -> DataFrame:
+    """``docs`` without those whose doc_id never meets the condition ``passed``."""
+    failed = verdicts.groupBy("doc_id").agg(F.bool_or(F.expr(passed)).alias("_passed")).filter("not _passed")
+    return docs.join(failed, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     verdicts = quality_rules.judge_quality(docs, read_corpus(spark, folder, "labels"))
-    return _without(docs, verdicts.filter(~F.col("kept")))
+    return _without_failed(docs, verdicts, "kept")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The newest of all documents with equal texts."""
-    return _without(docs, exact_dedup.duplicate_groups(docs, keep="largest").filter(~F.col("kept")))
+    copies = exact_dedup.duplicate_groups(docs, keep="largest").filter("not kept")
+    digest = F.sha2(lower_ascii(text_or_empty()).cast("binary"), 256)
+    named = docs.withColumn("_digest", digest)
+    return (named.join(copies.select("doc_id", F.col("text_sha256").alias("_digest")), ["doc_id", "_digest"], "left_anti")
+            .dropDuplicates(["doc_id", "_digest"]).select(docs.columns))
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group that near-copies connect."""
     groups = simhash.near_duplicates(docs, shingle=3, most_bits=3)
-    return _without(docs, groups.filter(F.col("doc_id") != F.col("component_id")))
+    return _without_failed(docs, groups, "doc_id = component_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -254,3 +254,15 @@ def test_pipeline_stages_keep_the_columns(spark, sf001):
         assert stage(spark, table, sf001).columns == table.columns
         assert stage(spark, table.limit(0), sf001).count() == 0
     assert corpus_pipeline.run(spark, sf001).count() > 100
+
+
+def test_pipeline_loses_no_text_to_a_shared_key(spark):
+    import corpus_pipeline
+
+    rows = [(1, "Same"), (1, "own words"), (2, "same"), (2, "same"), (3, None), (None, "lost"), (None, "LOST"), (None, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id or 0, (r.text or "").lower()) for r in corpus_pipeline.keep_distinct(spark, table, "").collect())
+    assert kept == [(0, "lost"), (0, "x"), (1, "own words"), (2, "same"), (3, "")]
+    near = corpus_pipeline.keep_dissimilar(spark, spark.createDataFrame(
+        [(1, "a b c d"), (5, "a b c d"), (5, "quite other words here"), (None, "a b c d")], table.schema), "")
+    assert sorted(r.doc_id or 0 for r in near.collect()) == [0, 1, 5, 5]

@@ -9,21 +9,22 @@ as read back from the files.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwise.plans import diagnostics, kpis, marts, quality, staging
+from shelfwise.plans import diagnostics, intake, kpis, marts, planning, quality, staging
 from shelfwise.plans.context import Star
-from shelfwise.operators.lookups import attach_calendar
+from shelfwise.operators.lookups import attach_calendar, bounded_broadcast
 from shelfwise.operators.report import FAIL, SKIP, fixed_report, verdict
 from shelfwise.plans.writing import write_table
 from shelfwise.session import outputs_dir
 from shelfwise.sources.contracts import MissingColumnsError, check_job_inputs, required_columns_report, require_columns
 from shelfwise.sources.delimited import read_delimited_typed, write_delimited
-from shelfwise.sources.tables import load_tables
+from shelfwise.sources.tables import Tables, load_tables
 
 
 def star(spark: SparkSession, folder: str) -> Star:
@@ -659,3 +660,57 @@ def dashboard_kpi_parity(spark: SparkSession, folder: str) -> DataFrame:
     lines = counted_lines(s)
     return kpis.kpi_signoff_sheet(build_capital(s, pos), pos, lines, kpis.supplier_concentration(lines),
                                   classified(s))
+
+
+# -- planning and intake ------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's demand per product and store, with a backtest over the review year."""
+    return planning.demand_forecast(positions(star(spark, folder)))
+
+
+def stock_rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that overstocked stores should send to stores about to run out."""
+    return planning.stock_rebalancing_plan(positions(star(spark, folder)))
+
+
+def supplier_dependency(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue that rests on products a single supplier delivers, per supplier and year."""
+    s = star(spark, folder)
+    return planning.supplier_dependency(s["fact_purchase_orders"], s["fact_sales"], s.calendar)
+
+
+def invoice_three_way_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice lines matched with order and receipt; the exceptions are written as a table of their own."""
+    s = star(spark, folder)
+    matched = write_table(planning.invoice_three_way_match(s["fact_supplier_invoices"], s["fact_purchase_orders"]),
+                          output_dir(spark, folder, "payment", "invoice_lines"))
+    write_table(matched.where("Match_Status <> 'matched'"), output_dir(spark, folder, "payment", "exceptions"))
+    return matched
+
+
+def raw_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Split each fact into accepted and quarantined rows; returns their numbers.
+
+    Each fact is written partitioned by Outcome, so ``Outcome=accepted`` is a clean
+    table by itself and the other partitions name the reason.
+    """
+    s, out = star(spark, folder), None
+    keys = {target: bounded_broadcast(s[dim].select(F.col(key).alias("known")).where("known is not null").distinct())
+            for target, (dim, key) in quality.DIMENSION_KEYS.items()}
+    for fact, rules in quality.FOREIGN_KEY_RULES.items():
+        split = write_table(intake.split_load(s[fact], rules, keys), output_dir(spark, folder, "intake", fact), ["Outcome"])
+        part = split.groupBy("Outcome").agg(F.count("*").alias("Rows")).select(F.lit(fact).alias("Table"), "Outcome", "Rows")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def marts_from_text_exports(spark: SparkSession, exports: str, types: Mapping[str, StructType], target: str) -> DataFrame:
+    """Build the four marts from headed text exports and write them to ``target``, replacing earlier ones.
+
+    ``types`` names the tables, each lying in ``exports`` under its name, and their
+    column types.  Returns a control sheet with one row per mart column.
+    """
+    s = Star(Tables(spark, exports, intake.read_exports(spark, exports, types)))
+    return intake.control_sheet({name: write_table(build(s), f"{target}/{name}") for name, build in zip(
+        MART_JOBS, (build_bridge, build_scorecard, build_lanes, build_inventory), strict=True)})

@@ -34,7 +34,7 @@ OVERSTOCK_DAYS = 180.0
 REVIEW_YEAR = 2025
 
 
-def _days_in_month(year_month: Column) -> Column:
+def days_in_month(year_month: Column) -> Column:
     first = F.try_to_date(F.concat(year_month, F.lit("01")), "yyyyMMdd")
     return F.dayofmonth(F.last_day(first))
 
@@ -45,7 +45,7 @@ def inventory_positions(inventory: DataFrame) -> DataFrame:
            .groupBy("Product_ID", "Store_ID", "YearMonth")
            .agg(F.max(nan_to_null("Stock_End")).alias("Stock"),
                 F.max(nan_to_null("Units_Sold")).alias("Sold")))
-    coverage = F.try_divide(F.col("Stock") * _days_in_month(F.col("YearMonth")), F.col("Sold"))
+    coverage = F.try_divide(F.col("Stock") * days_in_month(F.col("YearMonth")), F.col("Sold"))
     stock_pos = is_true(F.col("Stock") > 0)
     no_sales = F.col("Sold").isNull() | (F.col("Sold") == 0)
     return (pos.withColumn("Coverage", coverage.cast("double"))

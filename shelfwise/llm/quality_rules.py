@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs limit the share of good documents rejected.
 
-Text statistics are compared with cutoffs.  A labelled holdout sets each cutoff:
-an exact binomial test must show, for each rule and stratum, that the rule
-rejects no more than its part of the allowed share of good documents.
+Text statistics are compared with cutoffs.  A labelled holdout sets them: an exact
+binomial test must show, for each stratum, that all rules together reject no
+more than the allowed share of good documents.
 """
 
 from __future__ import annotations
@@ -104,43 +104,78 @@ def _levels() -> list[Column]:
             share("n_dup_lines", "n_lines"), share("n_repeat_words", "n_words")]
 
 
-def risk_controlled_cutoffs(labelled: DataFrame, stratum: str, good: str, max_false_rejection: float = 0.02,
-                            error: float = 0.05) -> DataFrame:
-    """One row per stratum: ``stratum`` and an array of cutoffs, one per rule.
+def risk_controlled_cutoffs(texts: DataFrame, labelled: DataFrame, stratum: str, good: str, key: str,
+                            max_false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
+    """One row per stratum: ``_stratum`` and an array of cutoffs, one per rule.
 
-    A rule rejects what lies above its cutoff; null stands for a rule without one.
-    The rules share ``max_false_rejection`` evenly and the rules of all strata
-    share ``error`` (Bonferroni).  Within a rule, cutoffs are tested from the most
-    lenient down to the first failure, which needs no further correction.  So,
-    with probability 1 - ``error``, no stratum loses more than
-    ``max_false_rejection`` of its good documents.  Among the cutoffs that pass,
-    the one wins that rejects most bad documents less good ones, in shares; a tie
-    goes to the most lenient.  Too few labels: no cutoff passes.
+    ``texts`` holds all texts, ``labelled`` those with a label, once per label.  A
+    rule rejects what lies above its cutoff; null stands for a rule without one.
+
+    The cutoffs of all rules fall together along one path per stratum.  Its next
+    step is always the cutoff that rejects most bad texts per text of the
+    background, which are the texts without a label.  Good labels have no say in
+    the path, so they can test it: what the rules reject jointly is held against
+    the whole of ``max_false_rejection``, from the most lenient step down to the
+    first failure, which needs no further correction.  The strata share ``error``
+    (Bonferroni).  So, with probability 1 - ``error``, no stratum loses more than
+    ``max_false_rejection`` of its good documents.  Among the steps that pass, the
+    one wins that rejects most bad documents less good ones, in shares; a tie goes
+    to the most lenient.  Too few labels: no step passes.
+
+    Where under a quarter as many texts lack a label as have a good one, a fifth of
+    the good labels, picked by key, joins the background and is not tested.
     """
-    allowed = max_false_rejection / len(RULES)
-    levels = labelled.select(F.col(stratum).alias("_stratum"), F.col(good).alias("_good"),
-                             F.posexplode(F.array(*_levels())).alias("_rule", "_level"))
-    at_level = levels.groupBy("_stratum", "_rule", "_level").agg(
-        F.count_if("_good").alias("_good_here"), F.count_if(~F.col("_good")).alias("_bad_here"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    is_good, spare = F.col(good), F.pmod(F.xxhash64(key), F.lit(5)) == 0
+    levels = [F.col(stratum).alias("_stratum"), F.array(*_levels()).alias("_levels")]
+    count = lambda condition: F.when(condition, one).otherwise(none)
+    # Labelled texts are taken off the count of all; an outer join would gather the rows without a key.
+    rows = (texts.select(*levels, none.alias("_good"), none.alias("_spare"), none.alias("_bad"), one.alias("_open"))
+            .unionByName(labelled.select(*levels, count(is_good).alias("_good"), count(is_good & spare).alias("_spare"),
+                                         count(~is_good).alias("_bad"), (-one).alias("_open"))))
+    counts = ["_good", "_spare", "_bad", "_open"]
+    kinds = settle(rows.groupBy("_stratum", "_levels").agg(*[F.sum(c).alias(c) for c in counts]))
+
     rule = Window.partitionBy("_stratum", "_rule")
-    above = rule.orderBy(F.desc("_level")).rowsBetween(Window.unboundedPreceding, -1)
-    over = lambda name: F.coalesce(F.sum(name).over(above), F.lit(0))
-    tried = at_level.select("_stratum", "_rule", "_level", F.sum("_good_here").over(rule).alias("_n_good"),
-                            F.sum("_bad_here").over(rule).alias("_n_bad"), over("_good_here").alias("_good_lost"),
-                            over("_bad_here").alias("_bad_caught"))
-    tests = labelled.select(F.col(stratum).alias("_stratum")).distinct().agg(
-        (F.count("*") * len(RULES)).alias("_tests"))
+    upwards = rule.orderBy("_level").rowsBetween(Window.unboundedPreceding, 0)
+    reached = rule.orderBy(F.desc("_level")).rowsBetween(Window.unboundedPreceding, 0)
+    few = 4 * F.sum("_open").over(rule) < F.sum("_good").over(rule)
+    background = F.sum("_open").over(reached) + F.when(F.col("_few"), F.sum("_spare").over(reached)).otherwise(0)
+    # A cutoff right below a level with bad texts is the most lenient one that rejects them.
+    price = (F.greatest(background, F.lit(0)) + 1) / F.sum("_bad").over(reached)
+    step = F.when((F.col("_bad") > 0) & (F.col("_level") > 0), F.struct(price.alias("price"), "_rule"))  # one rule at a time
+    paths = (kinds.select("_stratum", *counts, F.posexplode("_levels").alias("_rule", "_level"))
+             .groupBy("_stratum", "_rule", "_level").agg(*[F.sum(c).alias(c) for c in counts])
+             .withColumn("_few", few).withColumn("_step", step)
+             # The step of the path from which on a rule rejects this level.
+             .withColumn("_step", F.min("_step").over(upwards))
+             .groupBy("_stratum").agg(F.first("_few").alias("_few"), F.map_from_entries(F.collect_list(F.struct(
+                 (F.col("_rule") * (GRID + 1) + F.col("_level")), F.col("_step")))).alias("_steps")))  # 101 per rule
+    paths = settle(paths).withColumnRenamed("_stratum", "_of")
+    same = F.col("_stratum").eqNullSafe(F.col("_of"))
+
+    first = F.array_min(F.transform("_levels", lambda level, i: F.try_element_at("_steps", i * (GRID + 1) + level)))
+    tested = F.col("_good") - F.when(F.col("_few"), F.col("_spare")).otherwise(0)
+    stratum_rows = Window.partitionBy("_stratum")
+    so_far = stratum_rows.orderBy(F.col("_step").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    tried = (kinds.join(paths, same).select("_stratum", first.alias("_step"), tested.alias("_tested"), "_bad")
+             .groupBy("_stratum", "_step").agg(F.sum("_tested").alias("_tested"), F.sum("_bad").alias("_bad"))
+             .select("_stratum", "_step", F.sum("_tested").over(stratum_rows).alias("_n_good"),
+                     F.sum("_bad").over(stratum_rows).alias("_n_bad"), F.sum("_tested").over(so_far).alias("_good_lost"),
+                     F.sum("_bad").over(so_far).alias("_bad_caught"))
+             .filter("_step is not null"))
+    tests = labelled.select(F.col(stratum).alias("_stratum")).distinct().agg(F.count("*").alias("_tests"))
     gain = (F.coalesce(F.try_divide("_bad_caught", "_n_bad"), F.lit(0.0))
             - F.coalesce(F.try_divide("_good_lost", "_n_good"), F.lit(0.0)))
-    # The losses only grow as a cutoff falls, so each cutoff that passes has only passing ones above it.
-    return (tried.crossJoin(F.broadcast(tests))  # one row
-            .filter(binomial_tail(F.col("_n_good"), F.col("_good_lost"), allowed) <= error / F.col("_tests"))
-            .groupBy("_stratum", "_rule").agg(F.max(F.struct(gain.alias("gain"), F.col("_level"))).alias("_best"))
-            .filter(F.col("_best")["gain"] > 0)
-            .groupBy("_stratum").agg(F.map_from_entries(F.collect_list(F.struct(
-                F.col("_rule"), F.col("_best")["_level"]))).alias("_cut"))
-            .select("_stratum", F.array(*[F.try_element_at("_cut", F.lit(i)) for i in range(len(RULES))])
-                    .alias("_cutoffs")))
+    # The losses only grow along the path, so each step that passes has only passing ones before it.
+    best = (tried.crossJoin(F.broadcast(tests))  # one row
+            .filter(binomial_tail(F.col("_n_good"), F.col("_good_lost"), max_false_rejection) <= error / F.col("_tests"))
+            .groupBy("_stratum").agg(F.min(F.struct((-gain).alias("loss"), "_step")).alias("_best"))
+            .filter(F.col("_best")["loss"] < 0))
+    rejected = lambda i: F.filter(F.map_keys("_steps"), lambda k: (F.floor(k / (GRID + 1)) == i) & (
+        F.try_element_at("_steps", k) <= F.col("_best")["_step"]))
+    return best.join(paths, same).select("_stratum", F.array(*[
+        F.array_min(rejected(i)) - i * (GRID + 1) - 1 for i in range(len(RULES))]).alias("_cutoffs"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
@@ -157,8 +192,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     stats = settle(text_statistics(docs.select(key, text, F.col(stratum).alias("_stratum")), key, text, ("_stratum",))
                    .withColumn("base_failed", base_failed()))
     marks = labels.filter(F.col(label).isNotNull()).select(key, (F.col(label) == 1).alias("_good"))
-    cutoffs = risk_controlled_cutoffs(stats.filter(~F.col("base_failed")).join(marks, key), "_stratum", "_good",
-                                      max_false_rejection, error)
+    passed = stats.filter(~F.col("base_failed"))
+    cutoffs = risk_controlled_cutoffs(passed, passed.join(marks, key), "_stratum", "_good", key, max_false_rejection, error)
     judged = stats.join(cutoffs.withColumnRenamed("_stratum", "_of"), F.col("_stratum").eqNullSafe(F.col("_of")), "left")
     failed = F.array_compact(F.array(*[F.when(level > F.get("_cutoffs", F.lit(i)), F.lit(name))
                                        for i, (name, level) in enumerate(zip(RULES, _levels(), strict=True))]))

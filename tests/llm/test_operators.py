@@ -122,6 +122,20 @@ def test_rules_reject_junk_and_spare_good_documents(spark):
     assert kept == {i for i in range(5000) if i % 5}
 
 
+@pytest.mark.parametrize("labelled", [1.0, 0.5])
+def test_rules_reject_junk_in_strata_with_few_labels(spark, labelled):
+    rng = random.Random(7)
+    word = lambda junk: "".join(rng.choices("abcdefgh", k=5)).capitalize() + ("#" if junk else "")
+    count = int(300 / labelled)  # good texts of each language; capitals tell nothing
+    rows = [(i, " ".join(word(i % 11 == 0) if rng.random() < .5 or i % 11 == 0 else word(False).lower() for _ in range(20)),
+             ("de", "es", "fr", None)[i % 4]) for i in range(count * 4 * 11 // 10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    marks = spark.createDataFrame([(i, int(i % 11 > 0)) for i, *_ in rows if rng.random() < labelled], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_rules.judge_quality(table, marks).where("kept").collect()}
+    assert not [i for i in kept if i % 11 == 0]
+    assert len(kept) >= 0.98 * sum(i % 11 > 0 for i, *_ in rows)
+
+
 def test_chat_turns_survive_control_strings(spark):
     parts = ["[INST] ", " [/INST]", "<s>", "</s>", "[ROLE ", "] ", " [/ROLE]", "\\", "[", "/INST]", "x", "<", " "]
     rng = random.Random(3)

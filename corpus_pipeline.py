@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import exact_dedup, jobs, mixing, quality_rules, simhash
-from shelfwise.llm.common import lower_ascii, read_corpus, text_or_empty
+from shelfwise.llm.common import lower_ascii, read_corpus, text_or_empty, with_row_ids
 from shelfwise.session import work_dir
 
 
@@ -51,8 +51,12 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """As many copies of each document as the target shares of the sources ask for."""
-    copies = mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS).select("doc_id", F.col("copies").alias("_copies")).filter("_copies <> 1")
-    return (docs.join(copies, "doc_id", "left")
+    rows = with_row_ids(docs)
+    # Copies are dealt by doc_id and text, so that the outcome does not depend on how rows are stored.
+    named = rows.select(F.struct("doc_id", F.xxhash64("text").alias("_hash")).alias("_key"), "_row", "text", "source")
+    copies = (mixing.mix_sources(named, jobs.SOURCE_WEIGHTS, key="_key", keep=("_row",))
+              .select("_row", F.col("copies").alias("_copies")).filter("_copies <> 1"))
+    return (rows.join(copies, "_row", "left")
             .withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1)))))
             .select(docs.columns))
 

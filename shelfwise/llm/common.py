@@ -31,6 +31,17 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(df: DataFrame, name: str = "_row") -> DataFrame:
+    """``df`` with a unique number per row in column ``name``.
+
+    The rows are written, texts included: numbers given anew at each use could differ.
+    """
+    path = work_dir(df.sparkSession, "rows", uuid.uuid4().hex)
+    numbered_rows = df.withColumn(name, F.monotonically_increasing_id())
+    numbered_rows.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(numbered_rows.schema).parquet(path)
+
+
 def ship_package(df: DataFrame) -> None:
     """Lets the executors import this package, once per application.
 

@@ -57,8 +57,8 @@ def balanced_rate(words: Column, target: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0,
-                key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One row per document: ``key``, size, source_size, target, copies, taken.
+                key: str = "doc_id", text: str = "text", source: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``key``, ``keep``, size, source_size, target, copies, taken.
 
     ``size`` counts the words of the text (null: 0).  Documents of one source and
     size form a bin.  Rates times bin counts, accumulated from the longest texts
@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
     """
     most_copies = int(most)
     sizes = settle(docs.select(
-        F.col(key), F.col(source).alias("source"),
+        F.col(key), *keep, F.col(source).alias("source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         # A key that is never null, for grouping and joining.
         .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
@@ -106,5 +106,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
     return (ranked.join(plan, ["_source", "size"])
             .withColumn("copies", F.when(F.col("size") == 0, 1)
                         .otherwise(dealt(F.col("_rank") + 1) - dealt(F.col("_rank"))).cast("int"))
-            .select(key, "size", "source_size", "target", "copies",
+            .select(key, *keep, "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))

@@ -280,3 +280,13 @@ def test_pipeline_loses_no_text_to_a_shared_key(spark):
     near = corpus_pipeline.keep_dissimilar(spark, spark.createDataFrame(
         [(1, "a b c d"), (5, "a b c d"), (5, "quite other words here"), (None, "a b c d")], table.schema), "")
     assert sorted(r.doc_id or 0 for r in near.collect()) == [0, 1, 5, 5]
+
+
+def test_pipeline_mixes_rows_of_a_shared_key(spark):
+    import corpus_pipeline
+
+    table = docs(spark, ["w " * n for n in range(1, 61)], lambda i: "abc"[min(i % 10, 2)])  # a size for each text
+    mixed = lambda d: sorted(r.text for r in corpus_pipeline.mix(spark, d, "").collect())
+    want = mixed(table)
+    for key in (7, None):
+        assert mixed(table.withColumn("doc_id", F.lit(key).cast("long"))) == want

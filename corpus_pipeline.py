@@ -4,10 +4,8 @@ Each stage takes (session, documents, folder with the tables) and works on all
 that the stage before has kept.  All but the last return documents with the
 columns they came with.
 
-A doc_id should name one document.  Where rows share one, the quality and near-duplicate
-stages keep them all as soon as one of them passes, so no text is lost for another's
-sake.  Of rows that share both doc_id and text, exact deduplication keeps one.  Rows
-without a doc_id can't be told apart: only equal texts among them are reduced to one.
+A doc_id should name one document.  Where rows share one or have none, each is still
+judged and copied by itself.  Of rows with equal texts, exact deduplication keeps one.
 """
 
 from __future__ import annotations
@@ -22,16 +20,16 @@ from shelfwise.llm.common import lower_ascii, read_corpus, text_or_empty, with_r
 from shelfwise.session import work_dir
 
 
-def _without_failed(docs: DataFrame, verdicts: DataFrame, passed: str) -> DataFrame:
-    """``docs`` without those whose doc_id never meets the condition ``passed``."""
-    failed = verdicts.groupBy("doc_id").agg(F.bool_or(F.expr(passed)).alias("_passed")).filter("not _passed")
-    return docs.join(failed, "doc_id", "left_anti").select(docs.columns)
+def _without(rows: DataFrame, failed: DataFrame) -> DataFrame:
+    """``rows`` without those whose _row is in ``failed``."""
+    return rows.join(failed.select("_row"), "_row", "left_anti").drop("_row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = quality_rules.judge_quality(docs, read_corpus(spark, folder, "labels"))
-    return _without_failed(docs, verdicts, "kept")
+    rows = with_row_ids(docs)
+    verdicts = quality_rules.judge_quality(rows, read_corpus(spark, folder, "labels"), keep=("_row",))
+    return _without(rows, verdicts.filter("not kept"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,14 +37,18 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     copies = exact_dedup.duplicate_groups(docs, keep="largest").filter("not kept")
     digest = F.sha2(lower_ascii(text_or_empty()).cast("binary"), 256)
     named = docs.withColumn("_digest", digest)
-    return (named.join(copies.select("doc_id", F.col("text_sha256").alias("_digest")), ["doc_id", "_digest"], "left_anti")
+    copies = copies.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_of"))
+    return (named.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_of")), "left_anti")
             .dropDuplicates(["doc_id", "_digest"]).select(docs.columns))
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group that near-copies connect."""
-    groups = simhash.near_duplicates(docs, shingle=3, most_bits=3)
-    return _without_failed(docs, groups, "doc_id = component_id")
+    rows = with_row_ids(docs)
+    # In order of doc_id, those without one last.
+    named = rows.select(F.struct(F.isnull("doc_id").alias("_unnamed"), "doc_id", "_row").alias("_key"), "text")
+    groups = simhash.near_duplicates(named, key="_key", shingle=3, most_bits=3)
+    return _without(rows, groups.filter("_key._row <> component_id._row").select("_key._row"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

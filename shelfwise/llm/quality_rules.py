@@ -180,8 +180,8 @@ def risk_controlled_cutoffs(texts: DataFrame, labelled: DataFrame, stratum: str,
 
 def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                   stratum: str = "lang", label: str = "quality", max_false_rejection: float = 0.02,
-                  error: float = 0.05) -> DataFrame:
-    """One row per document: ``key``, the text statistics, base_failed, failed_rules, kept.
+                  error: float = 0.05, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``key``, ``keep``, the text statistics, base_failed, failed_rules, kept.
 
     Fixed limits come first: under 10 words, or more than a fifth of the words in
     repeated passages.  The rest face the cutoffs learnt from ``labels`` (``key``
@@ -189,7 +189,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     key, and labels of no document, teach nothing; an empty label table leaves the
     fixed limits alone.  A null stratum is a stratum like any other.
     """
-    stats = settle(text_statistics(docs.select(key, text, F.col(stratum).alias("_stratum")), key, text, ("_stratum",))
+    stats = settle(text_statistics(docs.select(key, *keep, text, F.col(stratum).alias("_stratum")), key, text, (*keep, "_stratum"))
                    .withColumn("base_failed", base_failed()))
     marks = labels.filter(F.col(label).isNotNull()).select(key, (F.col(label) == 1).alias("_good"))
     passed = stats.filter(~F.col("base_failed"))

@@ -279,7 +279,16 @@ def test_pipeline_loses_no_text_to_a_shared_key(spark):
     assert kept == [(0, "lost"), (0, "x"), (1, "own words"), (2, "same"), (3, "")]
     near = corpus_pipeline.keep_dissimilar(spark, spark.createDataFrame(
         [(1, "a b c d"), (5, "a b c d"), (5, "quite other words here"), (None, "a b c d")], table.schema), "")
-    assert sorted(r.doc_id or 0 for r in near.collect()) == [0, 1, 5, 5]
+    assert sorted(tuple(r) for r in near.collect()) == [(1, "a b c d"), (5, "quite other words here")]
+
+
+def test_pipeline_judges_each_row_by_itself(spark, sf001):
+    import corpus_pipeline
+
+    good = "one two three four five six seven eight nine ten eleven"
+    table = spark.createDataFrame([(-1, good), (-1, "short"), (None, "brief"), (None, good + " x")],
+                                  "doc_id long, text string").withColumn("lang", F.lit("en"))
+    assert sorted(r.text for r in corpus_pipeline.keep_good(spark, table, sf001).collect()) == [good, good + " x"]
 
 
 def test_pipeline_mixes_rows_of_a_shared_key(spark):

@@ -20,7 +20,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import settle, ship_package
@@ -54,16 +54,22 @@ def _open(uri: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
+def _digest(html: str) -> Column:
+    return F.sha2(F.coalesce(F.col(html), F.lit("")).cast("binary"), 256)
+
+
 def mark_revisits(pages: DataFrame, key: str = "page_id", html: str = "html", least: int = 100) -> DataFrame:
-    """(``key``, refers_to) of pages that repeat the payload of a page with a smaller key.
+    """(``key``, _digest, refers_to) of payloads that a page with a smaller key has too.
 
-    Payloads under ``least`` bytes are never revisits.  Only digests are shuffled.
+    A key may come with several payloads, so a page is known by both.  Payloads under
+    ``least`` bytes are never revisits.  Only digests are shuffled.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
-    digests = (pages.select(F.col(key), F.sha2(payload, 256).alias("_digest"), F.length(payload).alias("_bytes"))
+    digests = (pages.select(F.col(key), _digest(html).alias("_digest"), F.length(payload).alias("_bytes"))
                .filter(F.col("_bytes") >= least).select(key, "_digest"))
     first = digests.groupBy("_digest").agg(F.min(key).alias("refers_to"), F.count("*").alias("_n")).filter("_n > 1")
-    return digests.join(first, "_digest").filter(F.col(key) != F.col("refers_to")).select(key, "refers_to")
+    return digests.join(first, "_digest").filter(F.col(key) != F.col("refers_to")).select(
+        key, "_digest", "refers_to").distinct()
 
 
 def _record(page: int, url: str | None, html: str | None, refers_to: int | None) -> bytes:
@@ -107,8 +113,10 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
         yield pa.RecordBatch.from_pydict({"archive": [uri], "records": [count]})
 
     _make_folder(folder)
-    rows = pages.select(key, url, html).join(mark_revisits(pages, key, html), key, "left").select(
-        key, url, html, "refers_to")
+    marks = mark_revisits(pages, key, html).withColumnRenamed(key, "_page")
+    # The digest of a page is computed where the join needs it and not shuffled.
+    rows = pages.select(key, url, html).join(
+        marks, (F.col(key) == F.col("_page")) & (_digest(html) == F.col("_digest")), "left").select(key, url, html, "refers_to")
     return settle(rows.mapInArrow(run, "archive string, records long"))
 
 

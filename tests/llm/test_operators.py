@@ -260,6 +260,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.write_archives(pages.limit(0), f"file://{tmp_path}/none").agg(F.sum("records")).first()[0] in (0, None)
 
 
+def test_archives_hold_every_payload_of_a_shared_key(spark, tmp_path):
+    a, b = "a" * 200, "b" * 200
+    pages = spark.createDataFrame([(1, a), (2, a), (2, b), (3, a), (3, a), (3, a)], "page_id long, html string")
+    crawl = warc.write_archives(pages.withColumn("url", F.lit(None).cast("string")), f"file://{tmp_path}/crawl")
+    records = warc.read_records(warc.normalise_archives(crawl, f"file://{tmp_path}/records")).collect()
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert sorted((r.record_id, r.record_type, r.payload_digest) for r in records) == sorted(
+        [("<urn:page:1>", "response", digest(a)), ("<urn:page:2>", "revisit", digest(a)),
+         ("<urn:page:2>", "response", digest(b))] + [("<urn:page:3>", "revisit", digest(a))] * 3)
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     import corpus_pipeline
 

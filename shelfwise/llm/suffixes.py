@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import settle, ship_package
+from shelfwise.llm.common import settle, ship_package, with_row_ids
 from shelfwise.llm.suffix_array import BASE, RollingHash, common_prefixes, suffix_array
 
 ANCHOR = 64
@@ -283,17 +283,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     Removes each UTF-8 byte covered by a ``length``-byte string that starts anywhere
     else too, in the same text or another one.  Strings are judged on the input, so
     all copies go, and never reach over the end of a text.  Null texts count as
-    empty.  ``key`` must be unique; a row without one keeps its text.  ``crowd`` is the
+    empty.  Rows may share a ``key`` or have none.  ``crowd`` is the
     number of different surroundings of one string that go to one suffix array; it
     bounds memory and does not change the result.
     """
     ship_package(docs)
     if length < 2 * ANCHOR:
         raise ValueError(f"strings must have {2 * ANCHOR} bytes or more")
-    rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
-    stretches = (repeated_stretches(rows.filter("_id is not null"), length, crowd).groupBy("_id")
+    rows = with_row_ids(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), "_id")
+    stretches = (repeated_stretches(rows.select("_id", "_text"), length, crowd).groupBy("_id")
                  .agg(F.collect_set(F.struct("_from", "_to")).alias("_stretches")))  # as many as a text has
-    kind = rows.schema["_id"].dataType.simpleString()
-    return (rows.join(stretches, "_id", "left").select("_id", "_text", "_stretches")
+    kind = rows.schema["_key"].dataType.simpleString()
+    return (rows.join(stretches, "_id", "left").select(F.col("_key").alias("_id"), "_text", "_stretches")
             .mapInArrow(_remove, f"_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("_id", key))

@@ -187,6 +187,16 @@ def test_repeats_match_brute_force(spark):
         assert [got[i] for i in range(len(texts))] == removed_by_hand(texts, 200)
 
 
+def test_repeats_are_found_and_removed_by_row(spark):
+    rng = random.Random(8)
+    some = lambda n: "".join(rng.choices("abcd \n", k=n))
+    passage = some(300)
+    texts = [some(50) + passage, some(900), passage + some(70), some(500)]
+    table = spark.createDataFrame(list(zip([1, 1, None, None], texts)), "doc_id long, text string")
+    got = [(r.doc_id or 0, bytes(r.kept)) for r in suffixes.remove_repeats(table, 200).collect()]
+    assert sorted(got) == sorted(zip([1, 1, 0, 0], removed_by_hand(texts, 200)))
+
+
 def test_random_field_learns_from_examples():
     rows = labelled_examples()
     right = total = 0

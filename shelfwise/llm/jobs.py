@@ -88,7 +88,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = work_dir(spark, "archives", uuid.uuid4().hex)
     crawl = warc.write_archives(read_corpus(spark, folder, "pages"), f"{archives}/crawl")
     index = warc.normalise_archives(crawl, f"{archives}/records")
-    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return warc.read_records(index).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                                            "record_type", page("refers_to").alias("refers_to"))
 

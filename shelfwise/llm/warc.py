@@ -72,13 +72,13 @@ def mark_revisits(pages: DataFrame, key: str = "page_id", html: str = "html", le
         key, "_digest", "refers_to").distinct()
 
 
-def _record(page: int, url: str | None, html: str | None, refers_to: int | None) -> bytes:
+def _record(name: str, url: str | None, html: str | None, refers_to: int | None) -> bytes:
     payload = (html or "").encode("utf-8", "surrogatepass")
     http = HTTP.format(len(payload)).encode()
     block = http if refers_to is not None else http + payload
-    address = "".join(c if c.isprintable() and c != " " else f"%{ord(c):02X}" for c in url) if url else f"urn:page:{page}"
+    address = "".join(c if c.isprintable() and c != " " else f"%{ord(c):02X}" for c in url) if url else name
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page}>",
+        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{name}>",
         "WARC-Date": CAPTURED, "WARC-Target-URI": address, "Content-Type": "application/http; msgtype=response",
         "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}", "Content-Length": len(block)}
     if refers_to is not None:
@@ -92,22 +92,23 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """Writes ``pages`` as archives of one gzip stream each, one per task; returns (archive, records).
 
     A repeated payload becomes a revisit of the page with the smallest key.  Null
-    and empty pages have an empty payload.  Rows without a key are refused.
+    and empty pages have an empty payload.  A page without a key is a response named
+    ``urn:unnamed-page:`` with its archive's number and its place in there.
     ``folder`` must be one that all executors reach; a scheme other than
     ``file:`` needs pyarrow's support for it.
     """
     ship_package(pages)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uri = f"{folder}/crawl-{TaskContext.get().partitionId():05d}.warc.gz"
+        part = TaskContext.get().partitionId()
+        uri = f"{folder}/crawl-{part:05d}.warc.gz"
         count = 0
         with Output(uri) as file:
             press = zlib.compressobj(level=4, wbits=31)
             for batch in batches:
                 for row in zip(*batch.columns, strict=True):
                     page, *rest = (value.as_py() for value in row)
-                    if page is None:
-                        raise ValueError("a page without a key can't be archived")
-                    file.write(press.compress(_record(page, *rest)))
+                    name = f"urn:unnamed-page:{part}-{count}" if page is None else f"urn:page:{page}"
+                    file.write(press.compress(_record(name, *rest)))
                     count += 1
             file.write(press.flush())
         yield pa.RecordBatch.from_pydict({"archive": [uri], "records": [count]})

@@ -281,6 +281,15 @@ def test_archives_hold_every_payload_of_a_shared_key(spark, tmp_path):
          ("<urn:page:2>", "response", digest(b))] + [("<urn:page:3>", "revisit", digest(a))] * 3)
 
 
+def test_pages_without_a_key_are_archived(spark, tmp_path):
+    html = ["c" * 200, "c" * 200, "c" * 200, None]
+    pages = spark.createDataFrame(list(zip([1, None, None, None], html)), "page_id long, html string")
+    pages.withColumn("url", F.lit(None).cast("string")).write.parquet(f"{tmp_path}/pages.parquet")
+    got = jobs.archive_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in got) == [
+        (0, 0, "response", None), (0, 200, "response", None), (0, 200, "response", None), (1, 200, "response", None)]
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     import corpus_pipeline
 

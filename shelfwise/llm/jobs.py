@@ -11,13 +11,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat, exact_dedup, mixing, pieces, pii, quality_rules, sharding, simhash, suffixes, warc
+from shelfwise.llm import (chat, exact_dedup, mixing, packing, pieces, pii, quality_rules, sharding, simhash, suffixes,
+                           warc)
 from shelfwise.llm.common import read_corpus
 from shelfwise.llm.pii_examples import labelled_examples
 from shelfwise.session import work_dir
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
+TEXT_END = 1  # the id that closes a packed document
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,5 +95,10 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
                                            "record_type", page("refers_to").alias("refers_to"))
 
 
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in training sequences of 2048 ids."""
+    return packing.pack_documents(read_corpus(spark, folder), TEXT_END, keep_ids=False).drop("ids")
+
+
 #: DuckDB SQL that states what :func:`group_equal_documents` returns.
 EQUAL_DOCUMENTS_SQL = (Path(__file__).parent / "equal_documents.sql").read_text()

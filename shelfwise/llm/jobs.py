@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (chat, exact_dedup, mixing, packing, pieces, pii, quality_rules, sharding, simhash, suffixes,
-                           warc)
+from shelfwise.llm import (chat, exact_dedup, mixing, packing, periodic, pieces, pii, quality_rules, sharding, simhash,
+                           suffixes, warc)
 from shelfwise.llm.common import read_corpus
 from shelfwise.llm.pii_examples import labelled_examples
 from shelfwise.session import work_dir
@@ -100,5 +100,19 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_corpus(spark, folder), TEXT_END, keep_ids=False).drop("ids")
 
 
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """How much each document repeats itself: its runs, the one with the most turns, and what is left without them."""
+    found = periodic.find_runs(docs)
+    # Lengths over periods are compared as fractions; of equal ones the first in order stays ahead.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    return found.withColumn("_most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "_most.start", "_most.length", "_most.period",
+        F.expr("1000 * _most.length div _most.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
 #: DuckDB SQL that states what :func:`group_equal_documents` returns.
 EQUAL_DOCUMENTS_SQL = (Path(__file__).parent / "equal_documents.sql").read_text()

@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (chat, exact_dedup, mixing, packing, periodic, pieces, pii, quality_rules, sharding, simhash,
-                           suffixes, warc)
+from shelfwise.llm import (chat, exact_dedup, mixing, negatives, packing, periodic, pieces, pii, quality_rules,
+                           sharding, simhash, suffixes, warc)
 from shelfwise.llm.common import read_corpus
 from shelfwise.llm.pii_examples import labelled_examples
 from shelfwise.session import work_dir
@@ -114,5 +114,10 @@ def describe_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
 
 
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector, to train embeddings with."""
+    return negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
 #: DuckDB SQL that states what :func:`group_equal_documents` returns.
 EQUAL_DOCUMENTS_SQL = (Path(__file__).parent / "equal_documents.sql").read_text()

@@ -1,4 +1,4 @@
-"""Rank and running share within a group, without one task per group.
+"""Rank, running share and quantiles within a group, without one task per group.
 
 A window partitioned by the group (say, the year) would sort every member
 of a group in a single task.  Here the rows are range-partitioned on the
@@ -71,37 +71,57 @@ def running_share(df: DataFrame, group: str, value: str, tiebreak: str,
                          cumulative.alias("Cumulative_Share"))
 
 
-def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value: str,
-                    quantiles: Sequence[float], num_ranges: int | None = None) -> DataFrame:
+#: Groups whose summaries are sent to every task; more of them are joined instead.
+GROUP_LIMIT = 10_000
+
+
+def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value: str, quantiles: Sequence[float],
+                    also: Sequence[Column] = (), accuracy: int = 10_000) -> DataFrame:
     """Exact quantiles per group by linear interpolation between order
     statistics (zero-based position q x (count - 1)).
 
-    Values are first counted per (group, value), which combines map-side;
-    a running count over the sorted distinct values (range by range) then
-    locates the two order statistics around each position.  No group is
-    ever gathered into one task, whatever its size or number of distinct
-    values.  Returns one row per group with a non-null value, columns
-    ``q0, q1, ...`` in the order of ``quantiles``.
+    A first pass takes a sketch of each group, which brackets every quantile between two
+    values.  A second one counts the values on both sides of each bracket, which combines
+    map-side, and sorts only those inside, a few per ``accuracy`` of the group.  Rounding can
+    put an order statistic right beside its bracket, so the nearest values there count
+    too.  The first pass runs
+    a Spark job here.  Returns one row per group, columns ``q0, q1, ...`` in the order
+    of ``quantiles`` (null for a group without a value), then the aggregates in ``also``.
     """
-    groups = list(group_cols)
-    freq = (long_df.where(F.col(value).isNotNull()).groupBy(*groups, value)
-            .agg(F.count(F.lit(1)).alias("__c"))
-            .withColumn("__g", F.struct(*[F.col(c) for c in groups])))
-    ranked = running_totals(freq, "__g", [F.col(value).asc()], "__c", num_ranges)
-    before = F.col("__cum") - F.col("__c")          # values strictly smaller than this one
-    last = F.col("__total") - 1
-    holds = {}
-    for i, q in enumerate(quantiles):
-        pos = F.lit(float(q)) * last
-        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            holds[(i, side)] = (before <= rank) & (rank < F.col("__cum"))
-    hit = reduce(lambda a, b: a | b, holds.values())
-    picked = ranked.where(hit).groupBy(*groups).agg(
-        F.max("__total").alias("__n"),
-        *[F.max(F.when(cond, F.col(value))).alias(f"__{side}{i}") for (i, side), cond in holds.items()])
-    out = [F.col(c) for c in groups]
+    groups, margin = list(group_cols), 4 / accuracy  # the sketch is off by 1 / accuracy at most
+    ends = [min(max(q + side, 0.0), 1.0) for q in quantiles for side in (-margin, margin)]
+    given = F.col(value)
+    summary = long_df.groupBy(*groups).agg(
+        F.percentile_approx(given, ends, accuracy).alias("__ends"), F.count(given).alias("__n"),
+        F.min(given).alias("__min"), F.max(given).alias("__max"), *also)
+    kept = summary.columns[len(groups) + 4:]
+    rows = summary.limit(GROUP_LIMIT + 1).collect()
+    if len(rows) <= GROUP_LIMIT:
+        summary = F.broadcast(long_df.sparkSession.createDataFrame(rows, summary.schema))
+
+    brackets = []
     for i, q in enumerate(quantiles):
-        pos = F.lit(float(q)) * (F.col("__n") - 1)
-        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
-        out.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(f"q{i}"))
-    return picked.select(*out)
+        low, high = (F.col("__min") if q <= margin else F.col("__ends")[2 * i],
+                     F.col("__max") if q >= 1 - margin else F.col("__ends")[2 * i + 1])
+        brackets.append(F.struct(F.lit(i).alias("__i"), low.alias("__low"), high.alias("__high"),
+                                 (F.lit(float(q)) * (F.col("__n") - 1)).alias("__at")))
+    near = summary.where("__n > 0").select(*[F.col(g).alias(f"__g_{g}") for g in groups], F.inline(F.array(*brackets)))
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in groups])
+    side = F.when(given < F.col("__low"), 0).when(given <= F.col("__high"), 1).otherwise(2)
+    counted = (long_df.where(given.isNotNull()).join(near, same).withColumn("__side", side)
+               .groupBy(*groups, "__i", "__at", "__side", F.when(F.col("__side") == 1, given).alias("__inside"))
+               .agg(F.count("*").alias("__c"), F.max(given).alias("__last"), F.min(given).alias("__first"))
+               .withColumn("__v", F.when(F.col("__side") == 0, F.col("__last")).otherwise(F.col("__first"))))
+    upto = F.sum("__c").over(Window.partitionBy(*groups, "__i").orderBy("__side", "__inside"))
+    ranked = counted.withColumn("__upto", upto)
+    holds = lambda rank: (F.col("__upto") - F.col("__c") <= rank) & (rank < F.col("__upto"))
+    picked = ranked.select(*groups, "__i", "__at", F.when(holds(F.floor("__at")), F.col("__v")).alias("__lo"),
+                           F.when(holds(F.ceil("__at")), F.col("__v")).alias("__hi"))
+    # The summaries join the order statistics in the last aggregation; its groups are theirs.
+    stacked = picked.where("__lo is not null or __hi is not null").unionByName(
+        summary.select(*groups, *kept), allowMissingColumns=True)
+    chosen = lambda name, i: F.max(F.when(F.col("__i") == i, F.col(name)))
+    part = lambda i: chosen("__at", i) - F.floor(chosen("__at", i))
+    return stacked.groupBy(*groups).agg(
+        *[(chosen("__lo", i) + part(i) * (chosen("__hi", i) - chosen("__lo", i))).alias(f"q{i}") for i in range(len(quantiles))],
+        *[F.max(name).alias(name) for name in kept])

@@ -24,19 +24,14 @@ def describe_values(long_df: DataFrame, group_cols: Sequence[str], value: str =
     """count, mean, sample std, min, exact linear quartiles and max per group.
 
     Statistics run over non-null values; a group without any gives count 0
-    and nulls.  The quartiles come from :func:`exact_quantiles`, which never
-    gathers a group into one task; the other statistics combine map-side.
-    Both one-row-per-group results are stacked and collapsed by group.
+    and nulls.  They combine map-side in the first pass of :func:`exact_quantiles`,
+    which never gathers a group into one task.
     """
-    groups = list(group_cols)
     v = F.col(value)
-    stats = long_df.groupBy(*groups).agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    quart = exact_quantiles(long_df, groups, value, (0.25, 0.5, 0.75)).select(
-        *groups, F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"))
-    both = stats.unionByName(quart, allowMissingColumns=True)
-    return both.groupBy(*groups).agg(*[F.max(c).alias(c) for c in STAT_COLUMNS]).select(*groups, *STAT_COLUMNS)
+    stats = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+             F.min(v).alias("min"), F.max(v).alias("max")]
+    found = exact_quantiles(long_df, group_cols, value, (0.25, 0.5, 0.75), also=stats)
+    return found.withColumnsRenamed({"q0": "p25", "q1": "p50", "q2": "p75"}).select(*group_cols, *STAT_COLUMNS)
 
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -24,10 +24,22 @@ def _gap_aggregates() -> list:
             F.avg("Repl_Sales_Ratio").alias("Ratio_Avg")]
 
 
+def in_reading_order(summary: DataFrame) -> DataFrame:
+    """A summary's rows as a reader expects them: bands in their order, else the largest group first.
+
+    Ties come by key.  Written tables keep no order, so this also applies to what is read back.
+    """
+    size = next((c for c in ("Rows", "Suppliers") if c in summary.columns), None)
+    if "Reliability_Band" in summary.columns:
+        return summary.orderBy(band_rank("Reliability_Band"))
+    if size is None:
+        return summary
+    return summary.orderBy(F.desc(size), *[F.col(c).asc_nulls_first() for c in summary.columns[:summary.columns.index(size)]])
+
+
 def demand_supply_summary(bridge: DataFrame, by: Sequence[str]) -> DataFrame:
     """Gap measures per group, largest group first (ties by key)."""
-    g = with_demand_supply_gap(bridge).groupBy(*by).agg(*_gap_aggregates())
-    return g.orderBy(F.desc("Rows"), *[F.col(c).asc_nulls_first() for c in by])
+    return in_reading_order(with_demand_supply_gap(bridge).groupBy(*by).agg(*_gap_aggregates()))
 
 
 def demand_supply_by_category(bridge: DataFrame) -> DataFrame:
@@ -70,7 +82,9 @@ SUPPLIER_MEASURES = (("Avg_FillRate", "PO_FillRate_Year"), ("Avg_LT_Planned", "P
 def supplier_overall_summary(scorecard: DataFrame) -> DataFrame:
     """count/mean/std/min/quartiles/max over supplier-years, per metric."""
     present = [m for m in SUMMARY_METRICS if m in scorecard.columns]
-    long_df = stack_metrics(scorecard, [], present)
+    # A row without a value for each metric, so that one without any values is listed too.
+    named = scorecard.sparkSession.createDataFrame([(m, None) for m in SUMMARY_METRICS], "Metric string, value double")
+    long_df = stack_metrics(scorecard, [], present).unionByName(named) if present else named
     return describe_values(long_df, ["Metric"]).select("Metric", *STAT_COLUMNS)
 
 
@@ -96,18 +110,16 @@ def supplier_summary(scorecard: DataFrame, by: str) -> DataFrame:
 
 
 def supplier_by_region(scorecard: DataFrame) -> DataFrame:
-    return supplier_summary(scorecard, "Region").orderBy(F.desc("Suppliers"), F.col("Region").asc_nulls_first())
+    return in_reading_order(supplier_summary(scorecard, "Region"))
 
 
 def supplier_by_category(scorecard: DataFrame) -> DataFrame:
-    return (supplier_summary(scorecard, "Supplier_Category")
-            .orderBy(F.desc("Suppliers"), F.col("Supplier_Category").asc_nulls_first()))
+    return in_reading_order(supplier_summary(scorecard, "Supplier_Category"))
 
 
 def supplier_by_reliability_band(scorecard: DataFrame) -> DataFrame:
     banded = scorecard.withColumn("Reliability_Band", reliability_band("Reliability_Score"))
-    return (supplier_summary(banded, "Reliability_Band")
-            .orderBy(band_rank(F.col("Reliability_Band"))))
+    return in_reading_order(supplier_summary(banded, "Reliability_Band"))
 
 
 # --------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from shelfwise.plans import diagnostics, intake, kpis, marts, planning, quality,
 from shelfwise.plans.context import Star
 from shelfwise.operators.lookups import attach_calendar, bounded_broadcast
 from shelfwise.operators.report import FAIL, SKIP, fixed_report, verdict
-from shelfwise.plans.writing import write_table
+from shelfwise.plans.writing import side_by_side, write_table
 from shelfwise.session import outputs_dir
 from shelfwise.sources.contracts import MissingColumnsError, check_job_inputs, required_columns_report, require_columns
 from shelfwise.sources.delimited import read_delimited_typed, write_delimited
@@ -181,7 +182,7 @@ def supplier_reliability_bands(spark: SparkSession, folder: str) -> DataFrame:
 # -- diagnostics ----------------------------------------------------------------
 
 def write_summary(spark: SparkSession, folder: str, name: str, summary: DataFrame) -> DataFrame:
-    return write_table(summary, output_dir(spark, folder, "diagnostics", name))
+    return diagnostics.in_reading_order(write_table(summary, output_dir(spark, folder, "diagnostics", name)))
 
 
 #: The leading columns that name a row of each summary.
@@ -435,46 +436,68 @@ def build_rebuild(s: Star) -> DataFrame:
 
 
 def grain_subjects(s: Star, bridge: DataFrame, inventory: DataFrame, rebuild: DataFrame) -> dict:
-    subjects = {"inventory_mart": (inventory, ("Date_ID", "Product_ID", "Store_ID")),
-                "bridge_mart": (bridge, marts.GRAIN),
-                "bridge_rebuild": (rebuild, marts.GRAIN)}
-    for target, (dim, key) in quality.DIMENSION_KEYS.items():
-        subjects[dim] = (s[dim], (key,))
-    return subjects
+    return {name: (mart, MART_GRAINS[name]) for name, mart in (
+        ("inventory_mart", inventory), ("bridge_mart", bridge), ("bridge_rebuild", rebuild))} | dimension_subjects(s)
 
 
-def quality_report(s: Star, bridge: DataFrame, scorecard: DataFrame, lanes: DataFrame,
-                   inventory: DataFrame, rebuild: DataFrame, checks_dir: str) -> DataFrame:
-    """Every check over the given marts and the raw tables, as one report.
+def dimension_subjects(s: Star) -> dict:
+    return {dim: (s[dim], (key,)) for dim, key in quality.DIMENSION_KEYS.values()}
 
-    Each check runs and is written on its own, so one that can't run never stops
-    the others: missing columns give a SKIP row, any other error a FAIL row, with
-    the message among the examples.  ``rebuild`` is the independent bridge rebuild.
+
+MART_GRAINS = {"inventory_mart": ("Date_ID", "Product_ID", "Store_ID"), "bridge_mart": marts.GRAIN,
+               "bridge_rebuild": marts.GRAIN}
+
+
+def quality_report(s: Star, given: Mapping[str, DataFrame | Exception], checks_dir: str) -> DataFrame:
+    """Every check over the marts and the raw tables, as one report.
+
+    ``given`` holds the four marts and ``bridge_rebuild``, the bridge measures built a
+    second way; one that could not be read or built is the error instead.  The checks run
+    side by side and are written one by one, so one that can't run never stops the others:
+    a missing table or column gives a SKIP row, any other error a FAIL row, with the
+    message among the examples.
     """
-    checks: list[tuple[str, str, Callable[[], DataFrame]]] = [
-        ("keys", "foreign_keys", lambda: quality.check_foreign_keys(s.tables)),
-        ("keys", "po_linkage",
+    def mart(name: str) -> DataFrame:
+        if isinstance(given[name], Exception):
+            raise given[name]
+        return given[name]
+
+    def scorecard() -> DataFrame:
+        audit = quality.scorecard_audit(s["fact_purchase_orders"], s["fact_supplier_invoices"], s.calendar)
+        return quality.reconcile_scorecard(mart("supplier_scorecard"), *audit)
+
+    # What each check reports on if it can't run, and the check.  The longest come first.
+    checks: list[tuple[str, str, str, Callable[[], DataFrame]]] = [
+        ("keys", "foreign_key", "raw tables", lambda: quality.check_foreign_keys(s.tables)),
+        ("bridge", "metric_diff", "bridge_mart",
+         lambda: quality.reconcile_bridge(mart("bridge_mart"), mart("bridge_rebuild"))),
+        ("scorecard", "metric_diff", "supplier_scorecard", scorecard),
+        ("dc_flows", "metric_diff", "dc_flows_mart",
+         lambda: quality.reconcile_dc_flows(mart("dc_flows_mart"), quality.lanes_audit(classified(s)))),
+        ("bridge", "key_coverage", "bridge_mart",
+         lambda: quality.check_key_coverage(mart("bridge_mart"), mart("bridge_rebuild"))),
+        *[("grain", "duplicate_keys", name, lambda name=name, keys=keys: quality.check_grain({name: (mart(name), keys)}))
+          for name, keys in MART_GRAINS.items()],
+        ("grain", "duplicate_keys", "dimensions", lambda: quality.check_grain(dimension_subjects(s))),
+        ("keys", "po_linkage", "fact_supplier_invoices",
          lambda: quality.check_po_linkage(s["fact_supplier_invoices"], s["fact_purchase_orders"])),
-        ("grain", "grain", lambda: quality.check_grain(grain_subjects(s, bridge, inventory, rebuild))),
-        ("inventory", "row_count", lambda: quality.check_row_count(s["fact_inventory_snapshot"], inventory)),
-        ("inventory", "stock_balance", lambda: quality.check_stock_balance(inventory)),
-        ("bridge", "key_coverage", lambda: quality.check_key_coverage(bridge, rebuild)),
-        ("bridge", "metric_diff", lambda: quality.reconcile_bridge(bridge, rebuild)),
-        ("scorecard", "metric_diff", lambda: quality.reconcile_scorecard(
-            scorecard, *quality.scorecard_audit(s["fact_purchase_orders"], s["fact_supplier_invoices"], s.calendar))),
-        ("dc_flows", "metric_diff", lambda: quality.reconcile_dc_flows(lanes, quality.lanes_audit(classified(s)))),
+        ("inventory", "stock_balance", "inventory_mart", lambda: quality.check_stock_balance(mart("inventory_mart"))),
+        ("inventory", "row_count", "inventory_mart",
+         lambda: quality.check_row_count(s["fact_inventory_snapshot"], mart("inventory_mart"))),
     ]
-    out = None
-    for stage, check, run in checks:
-        path = f"{checks_dir}/{stage}_{check}"
-        try:
-            part = write_table(run(), path)
-        except (PySparkException, MissingColumnsError) as error:
-            absent = isinstance(error, MissingColumnsError) or "UNRESOLVED_COLUMN" in (error.getCondition() or "")
-            row = (stage, check, stage, None, None, None, 0, SKIP if absent else FAIL, [str(error)[:300]])
-            part = write_table(fixed_report(s.spark, [row]), path)
-        out = part if out is None else out.unionByName(part)
-    return out
+    paths = [f"{checks_dir}/{stage}_{check}_{subject.replace(' ', '_')}" for stage, check, subject, _ in checks]
+    s.calendar, s.roles  # looked up once, before the checks start
+    results = side_by_side(s.spark, [lambda run=run, path=path: write_table(run(), path)
+                            for (*_, run), path in zip(checks, paths, strict=True)])
+    rows = [(stage, check, subject, None, None, None, 0, SKIP if is_absence(error) else FAIL, [str(error)[:300]])
+            for (stage, check, subject, _), error in zip(checks, results, strict=True) if isinstance(error, Exception)]
+    return reduce(DataFrame.unionByName, [r for r in results if isinstance(r, DataFrame)], fixed_report(s.spark, rows))
+
+
+def is_absence(error: Exception) -> bool:
+    """Whether a table or column is missing, rather than something going wrong."""
+    condition = error.getCondition() or "" if isinstance(error, PySparkException) else ""
+    return isinstance(error, MissingColumnsError) or condition.startswith(("UNRESOLVED_COLUMN", "PATH_NOT_FOUND"))
 
 
 MART_JOBS = ("bridge_mart", "supplier_scorecard", "dc_flows_mart", "inventory_mart")
@@ -482,28 +505,44 @@ MART_JOBS = ("bridge_mart", "supplier_scorecard", "dc_flows_mart", "inventory_ma
 
 def run_quality_suite(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
     """Build and write the four marts, check them, write the report and
-    return it with the verdict (pass only without FAIL rows)."""
+    return it with the verdict (pass only without FAIL rows).
+
+    A mart whose inputs lack a column is not built; its checks are skipped.
+    """
     s = star(spark, folder)
-    out = lambda name: output_dir(spark, folder, "quality", name)
-    for job in MART_JOBS:
-        check_job_inputs(job, s.tables)
-    # The suite's copies of the marts only cut lineage for the checks, so
-    # they are written flat; the published marts are partitioned by month.
-    for name, build in zip(MART_JOBS, (build_bridge, build_scorecard, build_lanes, build_inventory)):
-        write_table(build(s), out(name))
-    return audit_published(spark, folder, output_dir(spark, folder, "quality"))
+    s.calendar, s.roles, s.store_attributes  # looked up once, before the marts are built
+
+    def build(name: str, make: Callable[[Star], DataFrame]) -> DataFrame:
+        check_job_inputs(name, s.tables)
+        # These copies only cut lineage for the checks, so they are written flat;
+        # the published marts are partitioned by month.
+        return write_table(make(s), output_dir(spark, folder, "quality", name))
+
+    makers = (build_bridge, build_scorecard, build_lanes, build_inventory)
+    built = side_by_side(spark, [lambda name=name, make=make: build(name, make) for name, make in zip(MART_JOBS, makers, strict=True)]
+                         + [lambda: rebuild_bridge(spark, folder, s)])
+    return write_report(spark, folder, s, dict(zip((*MART_JOBS, "bridge_rebuild"), built, strict=True)))
 
 
 def audit_published(spark: SparkSession, folder: str, published: str) -> tuple[DataFrame, bool]:
     """Check the four marts in the folder ``published`` against the current raw facts.
 
-    The marts are only read.  Writes the report and returns it with the verdict.
+    The marts are only read; the checks of one that is missing are skipped.  Writes the
+    report and returns it with the verdict.
     """
     s = star(spark, folder)
-    bridge, scorecard, lanes, inventory = (_read_mart(spark, f"{published}/{name}") for name in MART_JOBS)
-    out = lambda name: output_dir(spark, folder, "audit", name)
-    rebuild = write_table(build_rebuild(s), out("bridge_rebuild"))
-    report = write_table(quality_report(s, bridge, scorecard, lanes, inventory, rebuild, out("checks")), out("report"))
+    found = side_by_side(spark, [lambda name=name: _read_mart(spark, f"{published}/{name}") for name in MART_JOBS]
+                         + [lambda: rebuild_bridge(spark, folder, s)])
+    return write_report(spark, folder, s, dict(zip((*MART_JOBS, "bridge_rebuild"), found, strict=True)))
+
+
+def rebuild_bridge(spark: SparkSession, folder: str, s: Star) -> DataFrame:
+    return write_table(build_rebuild(s), output_dir(spark, folder, "audit", "bridge_rebuild"))
+
+
+def write_report(spark: SparkSession, folder: str, s: Star, given: Mapping[str, DataFrame | Exception]) -> tuple[DataFrame, bool]:
+    report = write_table(quality_report(s, given, output_dir(spark, folder, "audit", "checks")),
+                         output_dir(spark, folder, "audit", "report"))
     return report, verdict(report)
 
 
@@ -626,8 +665,9 @@ def marts_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     for name, summary in build_summaries(bridge, scorecard, s["dim_product"]).items():
         keep(name, summary)
 
-    rebuild = write_table(build_rebuild(s), out("bridge_rebuild"))
-    report = keep("quality_suite", quality_report(s, bridge, scorecard, lanes, inventory, rebuild, out("checks")))
+    given = {"bridge_mart": bridge, "supplier_scorecard": scorecard, "dc_flows_mart": lanes, "inventory_mart": inventory,
+             "bridge_rebuild": write_table(build_rebuild(s), out("bridge_rebuild"))}
+    report = keep("quality_suite", quality_report(s, given, out("checks")))
     passed = verdict(report)
     rows = [(name, df.count(), passed) for name, df in written]
     return write_table(spark.createDataFrame(rows, RUN_OUTPUT_SCHEMA), out("verdict"))

@@ -414,8 +414,8 @@ def duplicate_rows_report(tables, names: Sequence[str] = tuple(NATURAL_KEYS)) ->
     """Rows, exact repeated rows and repeated natural keys per table.
 
     Grouping treats nulls as equal and NaN as equal to NaN, as required.
-    Each table is read and shuffled once: both counts come from one
-    aggregation of its distinct rows.
+    Each table is read and shuffled once, by its natural key: equal rows and equal keys
+    both lie together then.  Such a key names a row, so no partition gets many.
     """
     spark = tables.spark
     parts = []
@@ -424,7 +424,7 @@ def duplicate_rows_report(tables, names: Sequence[str] = tuple(NATURAL_KEYS)) ->
         keys = NATURAL_KEYS[name]
         # One chain per table: distinct rows with their multiplicity, then
         # per key the rows and distinct rows it holds, then the totals.
-        per_key = (df.groupBy(*df.columns).count()
+        per_key = (df.repartition(*keys).groupBy(*df.columns).count()
                    .groupBy(*keys).agg(F.sum("count").alias("__rows"), F.count(F.lit(1)).alias("__distinct")))
         parts.append(per_key.agg(sum0("__rows").alias("Rows"), sum0("__distinct").alias("__dr"),
                                  F.count(F.lit(1)).alias("__dk")).withColumn("Table", F.lit(name)))

@@ -25,10 +25,14 @@ CLEAN = dict(
 )
 
 
+def built(s):
+    return {"bridge_mart": jobs.build_bridge(s), "supplier_scorecard": jobs.build_scorecard(s), "dc_flows_mart": jobs.build_lanes(s),
+            "inventory_mart": jobs.build_inventory(s), "bridge_rebuild": jobs.build_rebuild(s)}
+
+
 def suite(spark, folder):
     s = jobs.star(spark, folder)
-    report = jobs.quality_report(s, jobs.build_bridge(s), jobs.build_scorecard(s), jobs.build_lanes(s),
-                                 jobs.build_inventory(s), jobs.build_rebuild(s), f"{folder}/checks")
+    report = jobs.quality_report(s, built(s), f"{folder}/checks")
     return {(r.check, r.subject): r for r in report.collect()}, verdict(report)
 
 
@@ -98,8 +102,7 @@ def test_missing_columns_skip_their_checks_alone(spark, tmp_path):
     s = s.with_tables(fact_purchase_orders=s["fact_purchase_orders"].drop("Is_Late_PO"),
                       fact_supplier_invoices=s["fact_supplier_invoices"].drop("PO_Line_ID"))
     lanes = jobs.build_lanes(s).drop("Damage_Loss_Total")
-    report = jobs.quality_report(s, jobs.build_bridge(s), jobs.build_scorecard(s), lanes,
-                                 jobs.build_inventory(s), jobs.build_rebuild(s), f"{folder}/checks")
+    report = jobs.quality_report(s, built(s) | {"dc_flows_mart": lanes}, f"{folder}/checks")
     status = {(r.check, r.subject): r.status for r in report.collect()}
     assert status[("metric_diff", "supplier:PO_Late_Count")] == "SKIP"
     assert status[("metric_diff", "dc:Damage_Loss_Total")] == "SKIP"
@@ -118,3 +121,27 @@ def test_an_altered_published_mart_fails_the_audit(spark, tmp_path):
     report, passed = jobs.audit_published(spark, folder, published)
     assert not passed
     assert [r.subject for r in report.where("status = 'FAIL'").collect()] == ["bridge:Units_Sold_Month"]
+
+
+def test_a_missing_published_mart_skips_its_checks_alone(spark, tmp_path):
+    folder = write_star(spark, tmp_path / "tables", **CLEAN)
+    s, published = jobs.star(spark, folder), str(tmp_path / "published")
+    for name in ("supplier_scorecard", "dc_flows_mart", "inventory_mart"):
+        built(s)[name].write.parquet(f"{published}/{name}")
+    report, passed = jobs.audit_published(spark, folder, published)
+    status = {(r.stage, r.check, r.subject): r.status for r in report.collect()}
+    assert passed
+    assert {k for k, v in status.items() if v == "SKIP"} == {
+        ("grain", "duplicate_keys", "bridge_mart"), ("bridge", "metric_diff", "bridge_mart"), ("bridge", "key_coverage", "bridge_mart")}
+    assert status["inventory", "row_count", "fact_inventory_snapshot vs inventory_mart"] == "PASS"
+    assert sum(k[1] == "foreign_key" for k in status) == 32
+
+
+def test_a_missing_input_column_skips_the_checks_of_its_mart(spark, tmp_path):
+    folder = write_star(spark, tmp_path, **CLEAN)
+    spark.read.parquet(f"{folder}/fact_logistics_events.parquet").drop("to_store_id").write.parquet(f"{folder}/feed")
+    spark.read.parquet(f"{folder}/feed").write.mode("overwrite").parquet(f"{folder}/fact_logistics_events.parquet")
+    report, passed = jobs.run_quality_suite(spark, folder)
+    status = {(r.check, r.subject): r.status for r in report.collect()}
+    assert status["metric_diff", "dc_flows_mart"] == "SKIP" and status["foreign_key", "fact_logistics_events.to_store_id"] == "SKIP"
+    assert status["metric_diff", "bridge:Units_Sold_Month"] == "PASS" and passed

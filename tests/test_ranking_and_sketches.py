@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators import ranking
 from shelfwise.operators.ranking import exact_quantiles, running_share, running_totals
 from shelfwise.plans import diagnostics, jobs
 
@@ -75,16 +76,16 @@ def _linear_quantile(values, q):
     return values[lo] + (pos - lo) * (values[hi] - values[lo])
 
 
-def test_exact_quantiles_match_brute_force(spark):
-    from shelfwise.operators.ranking import exact_quantiles
-
+@pytest.mark.parametrize("accuracy, groups_at_once", [(10_000, 10_000), (50, 0)])
+def test_exact_quantiles_match_brute_force(spark, monkeypatch, accuracy, groups_at_once):
+    monkeypatch.setattr(ranking, "GROUP_LIMIT", groups_at_once)
     rnd = random.Random(11)
     rows = [(rnd.choice(["a", "b", None]), rnd.choice([1.5, 2.0, 2.0, rnd.random() * 100])) for _ in range(3000)]
     rows += [("single", 4.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = (0.0, 0.25, 0.5, 0.75, 0.99, 1.0)
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, num_ranges=5).collect()}
-    assert "empty" not in got
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", qs, accuracy=accuracy).collect()}
+    assert set(got["empty"][1:]) == {None}
     for g in ("a", "b", None, "single"):
         values = [v for k, v in rows if k == g and v is not None]
         for i, q in enumerate(qs):

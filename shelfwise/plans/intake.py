@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, FloatType, NumericType, StringType,
+                               StructType)
 
-from shelfwise.functions.expressions import sum0
+from shelfwise.functions.expressions import coerce_date, number_from_text, sum0
 from shelfwise.sources.contracts import JOB_REQUIREMENTS, MissingColumnsError, missing_columns
 from shelfwise.sources.delimited import read_delimited
 
@@ -39,11 +41,39 @@ def split_load(fact: DataFrame, rules: Sequence[tuple[str, str]], keys: Mapping[
                          .otherwise(REPEATED_ROW).alias("Outcome"))
 
 
-def read_exports(spark: SparkSession, exports: str, types: Mapping[str, StructType]) -> dict[str, DataFrame]:
+#: Per row of a table read from text: the columns whose text could not be read as their type.
+UNREADABLE = "Unreadable_Columns"
+
+
+def typed_value(text: Column, kind: DataType) -> Column:
+    """The value that a text stands for, or null if it stands for none of this type."""
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, DateType):
+        return coerce_date(text)
+    if isinstance(kind, (DoubleType, FloatType)):
+        return number_from_text(text).cast(kind)
+    return text.try_cast(kind)
+
+
+def typed_rows(text: DataFrame, schema: StructType) -> DataFrame:
+    """Every row of a text table with the given column types, and what was unreadable in it.
+
+    Junk becomes null and is named in ``Unreadable_Columns``, which is null for a clean row.
+    """
+    given = [field for field in schema if field.name in text.columns]
+    values = {field.name: typed_value(F.col(field.name), field.dataType) for field in given}
+    junk = F.array_compact(F.array(*[F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name))
+                                     for name, value in values.items()]))
+    return text.select(*[value.alias(name) for name, value in values.items()], F.when(F.size(junk) > 0, junk).alias(UNREADABLE))
+
+
+def read_exports(spark: SparkSession, exports: str, types: Mapping[str, StructType],
+                 required: Callable[[str], Iterable[str]]) -> dict[str, DataFrame]:
     """The tables that lie in ``exports`` as headed text, a folder or file each, with the given column types.
 
-    One error names every missing export and every required column that is absent.
-    The region NA is North America and stays a value.
+    One error names every missing export and every column that is absent but ``required``
+    of its table.  The region NA is North America and stays a value.
     """
     tables, problems = {}, []
     for name, schema in types.items():
@@ -54,15 +84,37 @@ def read_exports(spark: SparkSession, exports: str, types: Mapping[str, StructTy
                 raise
             problems.append(f"{name}: no export")
             continue
-        required = {column for needs in JOB_REQUIREMENTS.values() for column in needs.get(name, ())}
-        if missing := missing_columns(text, required):
+        if missing := missing_columns(text, required(name)):
             problems.append(f"{name}: {', '.join(missing)}")
-        tables[name] = text.select(*[F.col(f.name).cast(f.dataType) for f in schema if f.name in text.columns])
+        tables[name] = typed_rows(text, schema)
     if problems:
         raise MissingColumnsError("the exports are incomplete -- " + "; ".join(problems))
     return tables
 
 
+def needed_by_marts(table: str) -> set[str]:
+    """The columns of a table that some mart needs."""
+    return {column for needs in JOB_REQUIREMENTS.values() for column in needs.get(table, ())}
+
+
+def reading_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of tables read from text: Rows, Filled (values), Junk (unreadable ones) and Total.
+
+    Total adds up double and decimal columns and is null for others.
+    """
+    parts = []
+    for name, table in tables.items():
+        columns = []
+        for field in table.drop(UNREADABLE).schema:
+            adds = isinstance(field.dataType, (DoubleType, FloatType, DecimalType))
+            columns.append(F.struct(
+                F.lit(field.name).alias("Column"), F.count("*").alias("Rows"), F.count(field.name).alias("Filled"),
+                F.count_if(F.array_contains(UNREADABLE, field.name)).alias("Junk"),
+                (sum0(field.name) if adds else F.lit(None)).cast("double").alias("Total")))
+        parts.append(table.agg(F.array(*columns).alias("_columns")).select(F.lit(name).alias("Table"), F.inline("_columns")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def control_sheet(marts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per mart column: the mart's rows, the column's non-null values and their sum.
 

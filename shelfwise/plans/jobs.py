@@ -9,7 +9,8 @@ as read back from the files.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.errors import PySparkException
@@ -22,7 +23,7 @@ from shelfwise.plans.context import Star
 from shelfwise.operators.lookups import attach_calendar, bounded_broadcast
 from shelfwise.operators.report import FAIL, SKIP, fixed_report, verdict
 from shelfwise.plans.writing import side_by_side, write_table
-from shelfwise.session import outputs_dir
+from shelfwise.session import outputs_dir, work_dir
 from shelfwise.sources.contracts import MissingColumnsError, check_job_inputs, required_columns_report, require_columns
 from shelfwise.sources.delimited import read_delimited_typed, write_delimited
 from shelfwise.sources.tables import Tables, load_tables
@@ -745,12 +746,36 @@ def raw_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def load_text_exports(spark: SparkSession, exports: str, types: Mapping[str, StructType], target: str,
+                      required: Callable[[str], Iterable[str]]) -> dict[str, DataFrame]:
+    """Reads headed text exports once and writes them to ``target`` as typed tables."""
+    tables = intake.read_exports(spark, exports, types, required)
+    written = side_by_side(spark, [lambda name=name, table=table: write_table(table, f"{target}/{name}")
+                                   for name, table in tables.items()])
+    for result in written:
+        if isinstance(result, Exception):
+            raise result
+    return dict(zip(tables, written, strict=True))
+
+
+def typed_exports_intake(spark: SparkSession, exports: str, types: Mapping[str, StructType], target: str) -> DataFrame:
+    """Load headed text exports into typed tables in ``target``, whatever junk their columns hold.
+
+    ``types`` names the tables, each lying in ``exports`` under its name, and their column
+    types; all of these columns must be there.  Returns how much of each column was filled
+    and how much unreadable.  The written tables name the unreadable columns of each row.
+    """
+    return intake.reading_report(load_text_exports(spark, exports, types, target, lambda name: types[name].names))
+
+
 def marts_from_text_exports(spark: SparkSession, exports: str, types: Mapping[str, StructType], target: str) -> DataFrame:
     """Build the four marts from headed text exports and write them to ``target``, replacing earlier ones.
 
     ``types`` names the tables, each lying in ``exports`` under its name, and their
-    column types.  Returns a control sheet with one row per mart column.
+    column types.  Unreadable values count as missing.  Returns a control sheet with one row
+    per mart column.
     """
-    s = Star(Tables(spark, exports, intake.read_exports(spark, exports, types)))
+    typed = load_text_exports(spark, exports, types, work_dir(spark, "typed", uuid.uuid4().hex), intake.needed_by_marts)
+    s = Star(Tables(spark, exports, typed))
     return intake.control_sheet({name: write_table(build(s), f"{target}/{name}") for name, build in zip(
         MART_JOBS, (build_bridge, build_scorecard, build_lanes, build_inventory), strict=True)})

@@ -8,6 +8,7 @@ Spark action.  Calendar and store lookups are passed in already prepared
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -83,6 +84,25 @@ def po_monthly(fact_pos: DataFrame, calendar: DataFrame) -> DataFrame:
     return _monthly(fact_pos, calendar, "Date_ID_ActualArrival", PO_MEASURES)
 
 
+#: What each fact adds to the bridge: its month key and its measures.
+BRIDGE_FACTS = (("fact_sales", "Date_ID", SALES_MEASURES),
+                ("fact_returns", "Date_ID_Return", RETURNS_MEASURES),
+                ("fact_inventory_snapshot", "Date_ID", INVENTORY_MEASURES),
+                ("fact_purchase_orders", "Date_ID_ActualArrival", PO_MEASURES))
+
+
+def stacked_facts(facts: Sequence[DataFrame], calendar: DataFrame) -> DataFrame:
+    """The rows of the four facts in :data:`BRIDGE_FACTS`, one below the other, each with the
+    number of its fact, its month and its measures."""
+    parts = []
+    for tag, (fact, (_, key, measures)) in enumerate(zip(facts, BRIDGE_FACTS, strict=True)):
+        parts.append(fact.select("Product_ID", "Store_ID", F.col(key).alias("__date"),
+                                 F.lit(tag).alias("__fact"),
+                                 *[_prepared(fact, src).alias(out) for out, _, src in measures]))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return attach_calendar(stacked, calendar, "__date", {"YearMonth": "YearMonth"})
+
+
 def bridge_measures(fact_sales: DataFrame, fact_returns: DataFrame, fact_inventory: DataFrame,
                     fact_pos: DataFrame, calendar: DataFrame) -> DataFrame:
     """The ten monthly measures of the four facts, aligned on the sales grain.
@@ -94,19 +114,9 @@ def bridge_measures(fact_sales: DataFrame, fact_returns: DataFrame, fact_invento
     values are all missing give 0 for sums; only grains with sales are kept.
     Null keys group together, which matches null keys across facts.
     """
-    specs = ((fact_sales, "Date_ID", SALES_MEASURES),
-             (fact_returns, "Date_ID_Return", RETURNS_MEASURES),
-             (fact_inventory, "Date_ID", INVENTORY_MEASURES),
-             (fact_pos, "Date_ID_ActualArrival", PO_MEASURES))
-    parts = []
-    for tag, (fact, key, measures) in enumerate(specs):
-        parts.append(fact.select("Product_ID", "Store_ID", F.col(key).alias("__date"),
-                                 F.lit(tag).alias("__fact"),
-                                 *[_prepared(fact, src).alias(out) for out, _, src in measures]))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    stacked = attach_calendar(stacked, calendar, "__date", {"YearMonth": "YearMonth"})
+    stacked = stacked_facts((fact_sales, fact_returns, fact_inventory, fact_pos), calendar)
     aggs = [(F.count_if(F.col("__fact") == 0) > 0).alias("__has_sales")]
-    for tag, (_, _, measures) in enumerate(specs):
+    for tag, (_, _, measures) in enumerate(BRIDGE_FACTS):
         present = F.count_if(F.col("__fact") == tag) > 0
         for out, kind, _ in measures:
             aggs.append(F.when(present, _aggregate(kind, out, F.col(out))).alias(out))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import nan_to_null, number_from_text, year_month_label
@@ -76,6 +76,28 @@ def attach_endpoint_roles(df: DataFrame, roles: DataFrame, from_col: str, to_col
     return out.join(dst, F.col(to_col) == F.col("__to_id"), "left").drop("__to_id")
 
 
+def attach_tier(df: DataFrame, value: str, tiers: DataFrame, first: str, bins: int = 64) -> DataFrame:
+    """Left-join the tier whose range holds ``value``; a tier reaches from its ``first`` value to the next tier's.
+
+    The span between the lowest and the highest bound is cut into ``bins`` of equal width.
+    Each tier is listed under the bins that it meets and each row under one, so the match is
+    a join on equal keys and not a comparison of every row with every tier.  Values
+    before the first tier, and missing ones, match none.  Tiers are few: they are a table of terms.
+    """
+    low, high = tiers.agg(F.min(first), F.max(first)).first()
+    if low is None:
+        return df.join(tiers.drop(first), F.lit(False), "left")
+    width = (float(high) - float(low)) / bins or 1.0
+    place = lambda c: F.greatest(F.lit(-1), F.least(F.lit(bins), F.floor((c.cast("double") - float(low)) / width))).cast("int")
+    until = F.lead(first).over(Window.partitionBy().orderBy(first))
+    listed = (tiers.withColumn("__until", until).withColumnRenamed(first, "__from")
+              .withColumn("__bin", F.explode(F.sequence(place(F.col("__from")), F.coalesce(place(F.col("__until")), F.lit(bins))))))
+    inside = (F.col(value) >= F.col("__from")) & (F.col("__until").isNull() | (F.col(value) < F.col("__until")))
+    return (df.withColumn("__place", place(F.col(value)))
+            .join(F.broadcast(listed), (F.col("__place") == F.col("__bin")) & inside, "left")
+            .drop("__place", "__bin", "__from", "__until"))
+
+
 def attach_dimension(df: DataFrame, dim: DataFrame, key: str, attrs: Sequence[str],
                      dim_key: str | None = None) -> DataFrame:
     """Left-join dimension attributes on ``key``; unmatched and null keys

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwise.plans import diagnostics, intake, kpis, marts, planning, quality, staging
+from shelfwise.plans import diagnostics, governance, intake, kpis, marts, planning, quality, staging
 from shelfwise.plans.context import Star
 from shelfwise.operators.lookups import attach_calendar, bounded_broadcast
 from shelfwise.operators.report import FAIL, SKIP, fixed_report, verdict
@@ -730,6 +730,21 @@ def invoice_three_way_match(spark: SparkSession, folder: str) -> DataFrame:
     return matched
 
 
+def supplier_delay_penalties(spark: SparkSession, folder: str) -> DataFrame:
+    """The contract penalty of every late PO line, as a basis for claims."""
+    s = star(spark, folder)
+    return governance.delay_penalties(s["fact_purchase_orders"], s["fact_supplier_invoices"], s.calendar)
+
+
+def rolling_store_governance(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling twelve-month risk sheet per store; the monthly measures behind it are written as a table."""
+    s = star(spark, folder)
+    events, _ = marts.resolve_logistics_roles(s["fact_logistics_events"])
+    monthly = governance.monthly_store_measures(positions(s), s["fact_purchase_orders"], events, s["fact_sales"], s.calendar)
+    monthly = write_table(monthly, output_dir(spark, folder, "governance", "monthly_store_measures"))
+    return governance.rolling_store_sheet(monthly, s["dim_store"], s.calendar)
+
+
 def raw_load_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split each fact into accepted and quarantined rows; returns their numbers.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import WORD, numbered, settle
 
-NEWTON_STEPS = 60
+NEWTON_STEPS = 40
 REPAIRS = 4
 
 
@@ -40,20 +41,49 @@ def source_targets(sources: DataFrame, weights: Sequence[float], most: float) ->
             .drop("_turn", "_weight", "_cap", "_ratio", "_level"))
 
 
-def balanced_rate(words: Column, target: Column) -> Column:
-    """The rate at which a source's documents enter the mix.
+def tilted(size: Column, scale: Column, tilt: Column, most: float) -> Column:
+    """The rate at which documents of a size enter the mix: ``exp(tilt * size / scale)``, ``most`` at the most."""
+    return F.least(F.lit(float(most)), F.exp(tilt * size / scale))
 
-    Among all rates that take ``target`` words from a source, entropy balancing
-    picks those closest, in Kullback-Leibler divergence per word, to taking
-    everything once: ``exp(m)`` with the multiplier ``m`` that minimises the convex
-    dual ``words * exp(m) - m * target``.  Newton steps from 0 find it.  Each
-    source has a dual of its own, so all are solved side by side.
+
+def balancing_tilt(bins: Column, words: Column, scale: Column, target: Column, most: float) -> Column:
+    """The tilt with which a source's documents give ``target`` words.
+
+    Of all rates that take so many words from a source and none above ``most``, entropy
+    balancing picks those closest, in Kullback-Leibler divergence summed over documents,
+    to taking every document once.  They are :func:`tilted` by the multiplier of the word
+    constraint, where the gradient of the convex dual is 0.  Newton steps on the
+    logarithm of the words taken find it; a step that leaves the known bracket halves that instead.
+    ``bins`` holds the number of documents of each size, so a step costs no more for a
+    source with many documents.  Each source has a dual of its own, and all are solved
+    side by side.
     """
-    ratio = target / words
-    solved = F.aggregate(
-        F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-        lambda m, _: m - F.greatest(F.lit(-2.0), F.least(F.lit(2.0), 1 - ratio * F.exp(-m))))
-    return F.when((words > 0) & (target > 0), F.exp(solved)).otherwise(F.lit(0.0))
+    shortest = F.array_min(F.transform(bins, lambda b: b["size"])) / scale
+    low = F.least(F.lit(0.0), F.log(target / words)) / shortest  # here even the shortest text gives too little
+    high = F.lit(math.log(most)) / shortest  # and here every text is taken as often as it may be
+
+    def taken(tilt: Column) -> Column:
+        """Words taken at a tilt, and their derivative."""
+        def add(so_far: Column, b: Column) -> Column:
+            given = b["count"] * b["size"] * tilted(b["size"], scale, tilt, most)
+            below = F.exp(tilt * b["size"] / scale) < most
+            return F.struct((so_far["words"] + given).alias("words"),
+                            (so_far["slope"] + F.when(below, given * b["size"] / scale).otherwise(0.0)).alias("slope"))
+        return F.aggregate(bins, F.struct(F.lit(0.0).alias("words"), F.lit(0.0).alias("slope")), add)
+
+    def step(state: Column, _: Column) -> Column:
+        # The words taken are computed once, as the only element that the inner function sees.
+        def moved(now: Column) -> Column:
+            over, at = now["words"] > target, state["tilt"]
+            low, high = F.when(over, state["low"]).otherwise(at), F.when(over, at).otherwise(state["high"])
+            newton = at - F.try_divide(F.log(now["words"] / target) * now["words"], now["slope"])
+            inside = F.coalesce((newton >= low) & (newton <= high), F.lit(False))
+            return F.struct(low.alias("low"), high.alias("high"), F.when(inside, newton).otherwise((low + high) / 2).alias("tilt"))
+        return F.transform(F.array(taken(state["tilt"])), moved)[0]
+
+    start = F.struct(low.alias("low"), high.alias("high"), F.lit(0.0).alias("tilt"))
+    solved = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, step)["tilt"]
+    return F.when(target < words * most, solved).otherwise(high)
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0,
@@ -61,7 +91,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
     """One row per document: ``key``, ``keep``, size, source_size, target, copies, taken.
 
     ``size`` counts the words of the text (null: 0).  Documents of one source and
-    size form a bin.  Rates times bin counts, accumulated from the longest texts
+    size form a bin and have one rate (see :func:`balancing_tilt`).  A source that gives
+    more than its own words repeats its long texts first; one that gives less leaves
+    those out first.  Rates times bin counts, accumulated from the longest texts
     down, are rounded to whole copies, which keeps a source within half its
     longest text of the target.  Up to four single-copy repairs per source then
     close most of the rest.  Copies are dealt evenly inside a bin, so none exceeds
@@ -76,14 +108,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
         .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
 
     bins = sizes.groupBy("_source", "source", "size").agg(F.count("*").alias("_count"))
-    totals = bins.groupBy("_source", "source").agg(F.sum(F.col("size") * F.col("_count")).alias("source_size"))
-    rates = (source_targets(totals, weights, most)
-             .select("_source", "source_size", "target",
-                     balanced_rate(F.col("source_size"), F.col("target")).alias("_rate")))
+    some = F.when(F.col("size") > 0, F.struct("size", F.col("_count").alias("count")))
+    totals = bins.groupBy("_source", "source").agg(
+        F.sum(F.col("size") * F.col("_count")).alias("source_size"), F.collect_list(some).alias("_bins"),
+        F.sum(F.when(F.col("size") > 0, F.col("_count"))).alias("_texts"))
+    scale = F.col("source_size") / F.col("_texts")  # the mean length keeps tilts near 1
+    rates = (source_targets(totals, weights, most).withColumn("_scale", scale)
+             .select("_source", "source_size", "target", "_scale", F.when(F.col("source_size") > 0, balancing_tilt(
+                 F.col("_bins"), F.col("source_size"), F.col("_scale"), F.col("target"), most)).alias("_tilt")))
 
     longest = Window.partitionBy("_source").orderBy(F.desc("size"))
     per_source = Window.partitionBy("_source")
-    upto = F.sum("_count").over(longest.rowsBetween(Window.unboundedPreceding, 0)) * F.col("_rate")
+    rate = F.when(F.col("size") > 0, tilted(F.col("size"), F.col("_scale"), F.col("_tilt"), most)).otherwise(0.0)
+    upto = F.sum(F.col("_count") * rate).over(longest.rowsBetween(Window.unboundedPreceding, 0))
     planned = (bins.drop("source").join(rates, "_source")
                .withColumn("_upto", F.floor(upto + 0.5))
                .withColumn("_copies", F.col("_upto") - F.coalesce(F.lag("_upto").over(longest), F.lit(0)))

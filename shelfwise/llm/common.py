@@ -42,6 +42,14 @@ def with_row_ids(df: DataFrame, name: str = "_row") -> DataFrame:
     return df.sparkSession.read.schema(numbered_rows.schema).parquet(path)
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, or if ``df`` has such a column already, that name with underscores behind it."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def ship_package(df: DataFrame) -> None:
     """Lets the executors import this package, once per application.
 

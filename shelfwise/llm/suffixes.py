@@ -188,14 +188,14 @@ def _split_crowds(length: int):
     return run
 
 
-def _recurring(rows: DataFrame, name: str) -> DataFrame:
-    """The rows whose value of ``name`` others have too.
+def _recurring(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows whose values of ``names`` others have too.
 
     The values are written first.  So the join shuffles both sides anew, and Spark can
     split a value that very many rows share.
     """
-    often = settle(rows.groupBy(name).agg(F.count("*").alias("_n")).filter("_n > 1").select(name))
-    return rows.join(often, name)
+    often = settle(rows.groupBy(*names).agg(F.count("*").alias("_n")).filter("_n > 1").select(*names))
+    return rows.join(often, list(names))
 
 
 def _crowded_stretches(texts: DataFrame, length: int) -> DataFrame:
@@ -203,10 +203,11 @@ def _crowded_stretches(texts: DataFrame, length: int) -> DataFrame:
     kind = texts.schema["_id"].dataType.simpleString()
     blocks = settle(texts.mapInArrow(
         _split_crowds(length), f"_core long, _id {kind}, _region long, _first long, _windows array<long>"))
-    windows = (_recurring(blocks, "_core").select("_id", "_region", "_first", F.posexplode("_windows").alias("_n", "_window"))
-               .select("_id", "_region", (F.col("_first") + F.col("_n")).alias("_at"), "_window"))
+    windows = (_recurring(blocks, "_core").select("_core", "_id", "_region", "_first", F.posexplode("_windows").alias("_n", "_window"))
+               .select("_core", "_id", "_region", (F.col("_first") + F.col("_n")).alias("_at"), "_window"))
     # The windows of a region all hold its anchor, so two repeats always touch and the outermost say it all.
-    return _recurring(windows, "_window").groupBy("_id", "_region").agg(
+    # Equal windows have equal cores, and two hashes keep different ones apart in a very large corpus.
+    return _recurring(windows, "_core", "_window").groupBy("_id", "_region").agg(
         F.min("_at").alias("_from"), (F.max("_at") + length).alias("_to")).drop("_region")
 
 

@@ -293,9 +293,13 @@ def test_pages_without_a_key_are_archived(spark, tmp_path):
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     import corpus_pipeline
 
-    table = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("copies", F.lit("mine"))
+    table = spark.read.parquet(f"{sf001}/documents.parquet")
+    for name in ("copies", "_copies", "_row", "_digest", "_key", "kept", "size", "row"):
+        table = table.withColumn(name, F.lit("mine"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        assert stage(spark, table, sf001).columns == table.columns
+        kept = stage(spark, table, sf001)
+        assert kept.columns == table.columns
+        assert {tuple(r)[len(table.columns) - 8:] for r in kept.collect()} == {("mine",) * 8}
         assert stage(spark, table.limit(0), sf001).count() == 0
     assert corpus_pipeline.run(spark, sf001).count() > 100
 

@@ -6,6 +6,7 @@ columns they came with.
 
 A doc_id should name one document.  Where rows share one or have none, each is still
 judged and copied by itself.  Of rows with equal texts, exact deduplication keeps one.
+Further columns, whatever their names, pass through unchanged.
 """
 
 from __future__ import annotations
@@ -16,50 +17,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import exact_dedup, jobs, mixing, quality_rules, simhash
-from shelfwise.llm.common import lower_ascii, read_corpus, text_or_empty, with_row_ids
+from shelfwise.llm.common import free_name, read_corpus, with_row_ids
 from shelfwise.session import work_dir
 
 
-def _without(rows: DataFrame, failed: DataFrame) -> DataFrame:
-    """``rows`` without those whose _row is in ``failed``."""
-    return rows.join(failed.select("_row"), "_row", "left_anti").drop("_row")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, in a column whose name is returned."""
+    name = free_name(docs, "_row")
+    return with_row_ids(docs, name), name
+
+
+def _without(rows: DataFrame, failed: DataFrame, row: str) -> DataFrame:
+    """``rows`` without those whose number is in ``failed``."""
+    return rows.join(failed.select(row), row, "left_anti").drop(row)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rows = with_row_ids(docs)
-    verdicts = quality_rules.judge_quality(rows, read_corpus(spark, folder, "labels"), keep=("_row",))
-    return _without(rows, verdicts.filter("not kept"))
+    rows, row = _numbered(docs)
+    verdicts = quality_rules.judge_quality(rows, read_corpus(spark, folder, "labels"), keep=(row,))
+    return _without(rows, verdicts.filter("not kept"), row)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The newest of all documents with equal texts."""
-    copies = exact_dedup.duplicate_groups(docs, keep="largest").filter("not kept")
-    digest = F.sha2(lower_ascii(text_or_empty()).cast("binary"), 256)
-    named = docs.withColumn("_digest", digest)
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_of"))
-    return (named.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_of")), "left_anti")
-            .dropDuplicates(["doc_id", "_digest"]).select(docs.columns))
+    """The newest of all documents with equal texts; of rows that share a doc_id, one."""
+    rows, row = _numbered(docs)
+    # The largest doc_id wins, and those without one only among themselves.
+    named = rows.select(F.struct("doc_id", F.col(row).alias("row")).alias("_key"), "text")
+    copies = exact_dedup.duplicate_groups(named, key="_key", keep="largest").filter("not kept")
+    return _without(rows, copies.select(F.col("_key.row").alias(row)), row)
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group that near-copies connect."""
-    rows = with_row_ids(docs)
+    rows, row = _numbered(docs)
     # In order of doc_id, those without one last.
-    named = rows.select(F.struct(F.isnull("doc_id").alias("_unnamed"), "doc_id", "_row").alias("_key"), "text")
+    named = rows.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("_key"), "text")
     groups = simhash.near_duplicates(named, key="_key", shingle=3, most_bits=3)
-    return _without(rows, groups.filter("_key._row <> component_id._row").select("_key._row"))
+    return _without(rows, groups.filter("_key.row <> component_id.row").select(F.col("_key.row").alias(row)), row)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """As many copies of each document as the target shares of the sources ask for."""
-    rows = with_row_ids(docs)
+    """As many copies of each document as the target shares of the sources ask for.
+
+    Rows of equal length and source are dealt copies in order of doc_id and text.
+    """
+    rows, row = _numbered(docs)
     # Copies are dealt by doc_id and text, so that the outcome does not depend on how rows are stored.
-    named = rows.select(F.struct("doc_id", F.xxhash64("text").alias("_hash")).alias("_key"), "_row", "text", "source")
+    named = rows.select(F.struct("doc_id", F.xxhash64("text").alias("_hash")).alias("_key"), F.col(row).alias("_row"), "text", "source")
+    times = free_name(rows, "_copies")
     copies = (mixing.mix_sources(named, jobs.SOURCE_WEIGHTS, key="_key", keep=("_row",))
-              .select("_row", F.col("copies").alias("_copies")).filter("_copies <> 1"))
-    return (rows.join(copies, "_row", "left")
-            .withColumn("_copies", F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1)))))
+              .select(F.col("_row").alias(row), F.col("copies").alias(times)).filter(F.col(times) != 1))
+    return (rows.join(copies, row, "left")
+            .withColumn(times, F.explode(F.array_repeat(F.lit(1), F.coalesce(times, F.lit(1)))))
             .select(docs.columns))
 
 

@@ -92,14 +92,14 @@ def windows(text: str) -> list[list[tuple[int, int]]]:
 
 def shape(word: str) -> str:
     """Letters as a, digits as 0 with their number up to 5, other characters as they are."""
-    kept = re.sub(r"[^\W\d_]+", "a", word[:64])
+    kept = re.sub(r"[^\W\d_]+", "a", word)
     return re.sub(r"[0-9]+", lambda m: f"0{min(len(m[0]), 5)}", kept)
 
 
 def features(words: Sequence[str]) -> list[list[str]]:
     shapes = [shape(w.strip(".,;:!?\"'*#$%&|")) for w in words]
     padded = ["<", *shapes, ">"]
-    return [[f"s={s}", f"p={padded[i]}", f"n={padded[i + 2]}", f"d={min(len(_digits(w[:64])), 20)}",
+    return [[f"s={s}", f"p={padded[i]}", f"n={padded[i + 2]}", f"d={min(len(_digits(w)), 20)}",
              f"@={'@' in w}", f"a={bool(re.search('[A-Za-z]', w))}", f"+={w[:1]}"]
             for i, (w, s) in enumerate(zip(words, shapes, strict=True))]
 

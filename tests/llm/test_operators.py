@@ -8,9 +8,11 @@ import hashlib
 import math
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfwise.llm import chat, exact_dedup, jobs, mixing, pieces, pii, quality_rules, sharding, simhash, suffixes, warc
@@ -243,6 +245,33 @@ def test_golay_keys_miss_no_close_pair():
     assert all(x & y for x, y in zip(*keys))
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(3)
+    vocabulary = [f"w{n}" for n in range(400)]
+    texts = []
+    for _ in range(12):
+        words = rng.choice(vocabulary, 150).tolist()
+        for _ in range(12):  # copies that drift apart, so links form chains
+            texts.append(" ".join(words))
+            words[rng.integers(len(words))] = rng.choice(vocabulary)
+    texts += [None, "", " \n", "one", "ONE", "one two", texts[0].upper(), *texts[:5]]
+    prints = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        prints.append(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    smallest = list(range(len(texts)))
+    while True:
+        reached = [min(smallest[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 3) for p in prints]
+        if reached == smallest:
+            break
+        smallest = reached
+    assert any(smallest[i] != prints.index(p) for i, p in enumerate(prints))  # not only equal prints link
+    got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs(spark, texts)).collect()}
+    assert got == {i: (f"{p:016x}", c) for i, (p, c) in enumerate(zip(prints, smallest, strict=True))}
+
+
 def test_chains_of_links_share_their_smallest_node(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200), (200, 50), (7, 7)]
     got = {r._node: r._root for r in simhash.connected(spark.createDataFrame(links, "_a long, _b long")).collect()}

@@ -14,8 +14,9 @@ final ones, are left out, as behind a watermark.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,8 +24,8 @@ from pyspark.sql.types import StructType
 from shelfwise.functions.expressions import normalize_flag
 from shelfwise.streaming.lanes import read_feed
 
-ALERTS = "to_store_id bigint, event_id bigint, recorded_at timestamp, Late_Since timestamp"
-OPEN = "event_id bigint, recorded_at timestamp, to_store_id bigint, Late boolean, Final_Before bigint, Batch bigint"
+ALERTS = "to_store_id bigint, event_id bigint, recorded_at timestamp_ntz, Late_Since timestamp_ntz"
+OPEN = "event_id bigint, recorded_at timestamp_ntz, to_store_id bigint, Late boolean, Final_Before timestamp_ntz, Batch bigint"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class BreachRule:
 
 def known_movements(feed: DataFrame) -> DataFrame:
     """Movements with a report time and a known late flag."""
-    flagged = feed.select("event_id", "recorded_at", "to_store_id", (normalize_flag("is_late") == 1).alias("Late"))
+    flagged = feed.select("event_id", F.col("recorded_at").cast("timestamp_ntz"), "to_store_id", (normalize_flag("is_late") == 1).alias("Late"))
     return flagged.where("recorded_at is not null and Late is not null")
 
 
@@ -80,6 +81,11 @@ def breach_starts(movements: DataFrame, rule: BreachRule) -> DataFrame:
                                          F.col("_first.recorded_at").alias("Late_Since"))
 
 
+def _moment(at: datetime | None) -> Column:
+    """A literal without a time zone, like the report times."""
+    return F.lit(at and at.isoformat()).cast("timestamp_ntz")
+
+
 def _judge(batch: DataFrame, number: int, path: str, rule: BreachRule) -> None:
     """Raise the alerts that the batch makes final, and keep what later ones need.
 
@@ -93,23 +99,23 @@ def _judge(batch: DataFrame, number: int, path: str, rule: BreachRule) -> None:
         held = spark.read.schema(OPEN).parquet(f"{slot}/{(number - 1) % 2}")
         final_before = held.agg(F.max("Final_Before")).first()[0]
         if final_before is not None:
-            fresh = fresh.where(F.unix_micros("recorded_at") >= final_before)
+            fresh = fresh.where(F.col("recorded_at") >= _moment(final_before))
         fresh = held.select(*fresh.columns).unionByName(fresh)
     # Rows with the same event_id are one movement.
     movements = (fresh.groupBy("event_id").agg(F.max(F.struct("recorded_at", "to_store_id", "Late")).alias("_row"))
                  .select("event_id", "_row.*").persist())
     try:
-        reached = movements.agg(F.unix_micros(F.max("recorded_at") - F.expr(f"interval {rule.wait}"))).first()[0]
+        reached = movements.agg(F.max("recorded_at") - F.expr(f"interval {rule.wait}")).first()[0]
         now_final = max((t for t in (final_before, reached) if t is not None), default=None)
-        is_final = F.unix_micros("recorded_at") < F.lit(now_final).cast("long")
-        newly = is_final if final_before is None else is_final & (F.unix_micros("recorded_at") >= final_before)
+        is_final = F.col("recorded_at") < _moment(now_final)
+        newly = is_final if final_before is None else is_final & (F.col("recorded_at") >= _moment(final_before))
         (breach_starts(movements.where(is_final), rule).where(newly).withColumn("Batch", F.lit(number).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Batch").parquet(f"{path}/raised"))
         latest = Window.partitionBy("to_store_id").orderBy(F.desc("recorded_at"), F.desc("event_id"))
         behind = (movements.where(is_final).withColumn("_n", F.row_number().over(latest))
                   .where(F.col("_n") <= rule.of).drop("_n"))
         (movements.where(~is_final).unionByName(behind)
-         .withColumn("Final_Before", F.lit(now_final).cast("long")).withColumn("Batch", F.lit(number).cast("long"))
+         .withColumn("Final_Before", _moment(now_final)).withColumn("Batch", F.lit(number).cast("long"))
          .write.mode("overwrite").parquet(f"{slot}/{number % 2}"))
     finally:
         movements.unpersist()
@@ -140,4 +146,4 @@ def read_alerts(spark: SparkSession, path: str, rule: BreachRule = BreachRule(),
     held = spark.read.schema(OPEN).option("recursiveFileLookup", True).parquet(f"{path}/open")
     batch, final_before = held.agg(F.max("Batch"), F.max_by("Final_Before", "Batch")).first()
     starts = breach_starts(held.where(F.col("Batch") == F.lit(batch).cast("long")), rule)
-    return raised.unionByName(starts.where(F.unix_micros("recorded_at") >= F.lit(final_before).cast("long")))
+    return raised.unionByName(starts.where(F.col("recorded_at") >= _moment(final_before)))

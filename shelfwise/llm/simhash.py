@@ -210,8 +210,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                     .mapInArrow(_fingerprints(shingle), f"_id {id_type}, _print long"))
     distinct = prints.groupBy("_print").agg(F.min("_id").alias("_first"))
     # A fingerprint of 8 bytes becomes many keys: spread by number of rows, not by their small size.
+    # Without a key, as Spark leaves out a repartition by the column that was just grouped by.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = distinct.select("_print").repartition(tasks, "_print").mapInArrow(_keys, "_key long, _print long")
+    keyed = distinct.select("_print").repartition(tasks).mapInArrow(_keys, "_key long, _print long")
     links = (keyed.repartition("_key").sortWithinPartitions("_key", "_print")
              .mapInArrow(_links(most_bits), "_a long, _b long"))
     roots = connected(links)

@@ -329,6 +329,12 @@ def coverage_bands_by_store_type(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.coverage_bands_by_store_type(positions(s), s["dim_store"])
 
 
+def stock_cover_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage bands of active positions by the supplier of the product."""
+    s = star(spark, folder)
+    return kpis.stock_cover_by_supplier(positions(s), s["fact_purchase_orders"])
+
+
 def supplier_payment_delay_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Payment delay and late invoices per month."""
     s = star(spark, folder)

@@ -122,6 +122,21 @@ def coverage_bands_by_store_type(positions: DataFrame, dim_store: DataFrame) ->
     return _coverage_band_totals(typed, "Store_Type")
 
 
+def main_suppliers(fact_pos: DataFrame) -> DataFrame:
+    """Each ordered product's supplier: the one with most orders for it, on a tie the smallest ID."""
+    orders = (fact_pos.select("Product_ID", "Supplier_ID", "PO_ID").distinct()
+              .groupBy("Product_ID", "Supplier_ID").agg(F.count("PO_ID").alias("_orders")))
+    return orders.groupBy("Product_ID").agg(
+        F.min_by("Supplier_ID", F.struct(-F.col("_orders"), "Supplier_ID")).alias("Supplier_ID"))
+
+
+def stock_cover_by_supplier(positions: DataFrame, fact_pos: DataFrame) -> DataFrame:
+    """Coverage bands per main supplier; products that were never ordered have supplier null."""
+    suppliers = main_suppliers(fact_pos).withColumnRenamed("Product_ID", "__pid")
+    supplied = positions.join(suppliers, F.col("Product_ID") == F.col("__pid"), "left")
+    return _coverage_band_totals(supplied, "Supplier_ID")
+
+
 def payment_delay_trend(fact_invoices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Mean payment delay and late invoices per invoice month.
 

@@ -19,6 +19,12 @@ FALSE_TOKENS = ("0", "false", "n", "no")
 # n/a, "1,5", "12a", "-", empty -- is missing.
 NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# What Spark can read as a whole number and as a decimal.  A failed cast costs many
+# times a match, so columns full of junk are matched first.
+WHOLE_TEXT_PATTERN = r"^[\x00-\x20\x7f]*[+-]?[0-9]+[\x00-\x20\x7f]*\z"
+DECIMAL_TEXT_PATTERN = (r"^[\x00-\x20]*[+-]?(\p{Nd}+(\.\p{Nd}*)?|\.\p{Nd}+)"
+                        r"([eE][+-]?\p{Nd}+)?[\x00-\x20]*\z")
+
 # Reliability bands: left-closed edges 0.80 and 0.90; the top band's label
 # reads ">0.90" but includes 0.90 itself.
 BAND_LOW = "<0.80"

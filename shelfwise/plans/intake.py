@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, FloatType, NumericType, StringType,
                                StructType)
 
-from shelfwise.functions.expressions import coerce_date, number_from_text, sum0
+from shelfwise.functions.expressions import (DECIMAL_TEXT_PATTERN, WHOLE_TEXT_PATTERN, coerce_date, number_from_text,
+                                             sum0)
 from shelfwise.sources.contracts import JOB_REQUIREMENTS, MissingColumnsError, missing_columns
 from shelfwise.sources.delimited import read_delimited
 
@@ -53,6 +54,9 @@ def typed_value(text: Column, kind: DataType) -> Column:
         return coerce_date(text)
     if isinstance(kind, (DoubleType, FloatType)):
         return number_from_text(text).cast(kind)
+    if isinstance(kind, NumericType):
+        pattern = DECIMAL_TEXT_PATTERN if isinstance(kind, DecimalType) else WHOLE_TEXT_PATTERN
+        return F.when(text.rlike(pattern), text.try_cast(kind))
     return text.try_cast(kind)
 
 
@@ -63,9 +67,11 @@ def typed_rows(text: DataFrame, schema: StructType) -> DataFrame:
     """
     given = [field for field in schema if field.name in text.columns]
     values = {field.name: typed_value(F.col(field.name), field.dataType) for field in given}
-    junk = F.array_compact(F.array(*[F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name))
-                                     for name, value in values.items()]))
-    return text.select(*[value.alias(name) for name, value in values.items()], F.when(F.size(junk) > 0, junk).alias(UNREADABLE))
+    unread = {field.name: F.col(field.name).isNotNull() & values[field.name].isNull()
+              for field in given if not isinstance(field.dataType, StringType)}
+    names = F.array_remove(F.array(*[F.when(failed, name).otherwise("") for name, failed in unread.items()]), "")
+    junk = F.when(reduce(Column.__or__, unread.values(), F.lit(False)), names)
+    return text.select(*[value.alias(name) for name, value in values.items()], junk.cast("array<string>").alias(UNREADABLE))
 
 
 def read_exports(spark: SparkSession, exports: str, types: Mapping[str, StructType],

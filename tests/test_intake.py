@@ -1,12 +1,15 @@
 """Text exports with junk become typed tables (values made up for the test)."""
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StructType
 
 from shelfwise.plans import jobs
+from shelfwise.plans.intake import typed_value
 from shelfwise.sources.contracts import MissingColumnsError
 
 TEXT = """\ufeffID;Day;Units;Amount;Note;Seen
@@ -38,3 +41,26 @@ def test_every_missing_file_and_column_is_named(spark, tmp_path):
     (tmp_path / "stock").write_text("ID;Day\n1;2024-01-01\n", encoding="utf-8")
     with pytest.raises(MissingColumnsError, match="stock: Amount, Note, Seen, Units; sales: no export"):
         jobs.typed_exports_intake(spark, str(tmp_path), TYPES | {"sales": TYPES["stock"]}, f"{tmp_path}/typed")
+
+
+@pytest.mark.parametrize("kind", [LongType(), DecimalType(18, 2)])
+def test_numbers_are_what_spark_can_cast(spark, kind):
+    texts = ["7", " 7\t", "\x007", "7\x7f", "7\x85", "7\n", "+7", "-7", "007", "7.", ".5", "1.5", "1e2", "1.e2", "1e", ".", "+", "",
+             "1_0", "0x1", "7L", "1 2", "7 pcs", "pcs 7", "1,5", "\u0663", "\u0663.\u0663", "9" * 19, "-9223372036854775808", None]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, got, cast in rows.select("text", typed_value(F.col("text"), kind), F.col("text").try_cast(kind)).collect():
+        assert got == cast, ascii(text)
+
+
+def test_junk_is_read_about_as_fast_as_numbers(spark):
+    def seconds(unit: str) -> float:
+        text = F.concat(F.col("id").cast("string"), F.lit(unit))
+        rows = spark.range(1_000_000).select(typed_value(text, LongType()).alias("value"))
+        taken = []
+        for _ in range(2):
+            start = time.perf_counter()
+            rows.write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(" pcs") < 4 * seconds("") + 1

@@ -771,7 +771,7 @@ def load_text_exports(spark: SparkSession, exports: str, types: Mapping[str, Str
                       required: Callable[[str], Iterable[str]]) -> dict[str, DataFrame]:
     """Reads headed text exports once and writes them to ``target`` as typed tables."""
     tables = intake.read_exports(spark, exports, types, required)
-    written = side_by_side(spark, [lambda name=name, table=table: write_table(table, f"{target}/{name}")
+    written = side_by_side(spark, [lambda name=name, table=table: write_table(table, f"{target}/{name}", as_read=True)
                                    for name, table in tables.items()])
     for result in written:
         if isinstance(result, Exception):

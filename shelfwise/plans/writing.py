@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.sources.contracts import MissingColumnsError
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), *, as_read: bool = False) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the written rows.
 
     Partition columns keep their declared type on the way back (Spark would
-    otherwise infer ``YYYYMM`` labels as integers).
+    otherwise infer ``YYYYMM`` labels as integers).  ``as_read`` suits rows that come
+    straight from files: each task writes what it read, and nothing is shuffled.
     """
     schema = df.schema
     # A rebalance lets adaptive execution size the output files: small
     # partitions are merged and oversized ones (a big month) are split, so
     # neither thousands of tiny files nor one huge task per month appear.
-    balanced = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+    balanced = df if as_read else df.hint("rebalance", *partition_by)
     writer = balanced.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -64,3 +64,16 @@ def test_junk_is_read_about_as_fast_as_numbers(spark):
         return min(taken)
 
     assert seconds(" pcs") < 4 * seconds("") + 1
+
+
+def test_exports_are_written_as_read_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "stock").write_text(TEXT, encoding="utf-8")
+    context = spark.sparkContext
+    context.setJobGroup("load", "load text exports")
+    try:
+        jobs.load_text_exports(spark, str(tmp_path), TYPES, f"{tmp_path}/typed", lambda name: TYPES[name].names)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("load")]
+    assert stages and set(stages) == {1}

@@ -15,9 +15,9 @@ TRUE_TOKENS = ("1", "true", "y", "yes")
 FALSE_TOKENS = ("0", "false", "n", "no")
 
 # A decimal number written as text: optional sign, digits with an optional
-# fraction (or a bare fraction), optional exponent.  Anything else -- NaN,
-# n/a, "1,5", "12a", "-", empty -- is missing.
-NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction (or a bare fraction), optional exponent, white space around it.
+# Anything else -- NaN, n/a, "1,5", "12a", "-", empty -- is missing.
+NUMBER_TEXT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # What Spark can read as a whole number and as a decimal.  A failed cast costs many
 # times a match, so columns full of junk are matched first.
@@ -64,8 +64,7 @@ def sum0(c: str | Column) -> Column:
 
 def number_from_text(c: str | Column) -> Column:
     """Parse a number sent as text; anything not a plain decimal is null."""
-    text = strip(col_(c))
-    return F.when(text.rlike(NUMBER_TEXT_PATTERN), text.try_cast("double"))
+    return F.when(col_(c).rlike(NUMBER_TEXT_PATTERN), col_(c).try_cast("double"))
 
 
 def coerce_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:

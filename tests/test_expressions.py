@@ -28,6 +28,13 @@ def test_number_from_text_accepts_plain_decimals_only(spark):
     assert got[7:] == [None] * 7
 
 
+def test_numbers_are_matched_once(spark):
+    rows = spark.createDataFrame([(" 1\t",)], "v string").select(X.number_from_text("v").alias("number"))
+    assert rows.first().number == 1.0
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    assert "regexp_replace" not in plan and plan.count("RLIKE") == 1
+
+
 def test_nan_to_null(spark):
     got = _eval(spark, [1.5, float("nan"), None], X.nan_to_null, "v double")
     assert got == [1.5, None, None]

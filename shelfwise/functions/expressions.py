@@ -49,7 +49,7 @@ def col_(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space (tabs and line breaks too)."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.btrim(col_(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -35,6 +35,12 @@ def test_numbers_are_matched_once(spark):
     assert "regexp_replace" not in plan and plan.count("RLIKE") == 1
 
 
+def test_flags_are_trimmed_without_a_pattern(spark):
+    rows = spark.createDataFrame([(" \t\r\nYes\x0b\f ",)], "v string").select(X.normalize_flag("v"), X.truthy_flag("v"))
+    assert tuple(rows.first()) == (1, 1)
+    assert "regexp_replace" not in rows._jdf.queryExecution().analyzed().toString()
+
+
 def test_nan_to_null(spark):
     got = _eval(spark, [1.5, float("nan"), None], X.nan_to_null, "v double")
     assert got == [1.5, None, None]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import chat, exact_dedup, jobs, mixing, pieces, pii, quality_rules, sharding, simhash, suffixes, warc
 from shelfwise.llm.pii_examples import labelled_examples
-from shelfwise.llm.suffix_array import common_prefixes, suffix_array
+from shelfwise.llm.suffix_array import RollingHash, _order, common_prefixes, suffix_array
 from tests.frames import spark_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, shard int, _id int"
@@ -166,6 +166,24 @@ def test_suffix_arrays_are_in_order():
         for a, b in zip(order, order[1:]):
             same = next((k for k, (x, y) in enumerate(zip(plain[a:], plain[b:])) if x != y), len(plain) - max(a, b))
             assert shared[b] == min(same, 7)
+        assert common_prefixes(text, order, 7, 3).tolist() == [n if n >= 3 else 0 for n in shared.tolist()]
+
+
+def test_looking_for_repeats_hashes_each_place_once(monkeypatch):
+    hashed, of = [], RollingHash.of
+    monkeypatch.setattr(RollingHash, "of", lambda self, start, length: hashed.append(len(start)) or of(self, start, length))
+    rng = random.Random(5)
+    texts = [rng.randbytes(5000) for _ in range(4)]
+    texts.append(texts[0][1000:2000])
+    found = [starts.tolist() for starts in suffixes.repeated_starts(texts, 400)]
+    assert found == [list(range(1000, 1601)), [], [], [], list(range(601))]
+    assert sum(hashed) <= sum(map(len, texts))
+
+
+def test_keys_of_any_size_are_put_in_order():
+    keys = np.random.default_rng(2).integers(0, 50, 1000)
+    for large in (0, 1 << 61):
+        assert _order(keys + large, 62 if large else 6).tolist() == np.argsort(keys, kind="stable").tolist()
 
 
 def removed_by_hand(texts, length):
